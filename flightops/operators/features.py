@@ -80,8 +80,11 @@ def day_of(df: DataFrame, column: str | None) -> Column:
 
 # ---------------------------------------------------------------- flights
 
-def valid_flights(flights: DataFrame) -> DataFrame:
-    """Departures with a parseable schedule, with parsed times and their flight day."""
+def valid_flights(flights: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Departures with a parseable schedule, with parsed times and their flight day.
+
+    ``carry`` names extra columns passed through unchanged (e.g. a row id).
+    """
     sched_name = next(
         (c for c in (S.SCHEDULE_COLUMN, *S.SCHEDULE_FALLBACKS) if c in flights.columns), None
     )
@@ -100,6 +103,7 @@ def valid_flights(flights: DataFrame) -> DataFrame:
 
     return (
         flights.select(
+            *carry,
             _col_or_null(flights, "company_id", "string").alias("company_id"),
             _col_or_null(flights, "flight_number", "bigint").alias("flight_number"),
             _col_or_null(flights, "scheduled_departure_station_code", "string")
@@ -115,6 +119,7 @@ def valid_flights(flights: DataFrame) -> DataFrame:
         .where(F.col("sched_ts").isNotNull())
         .withColumn("flight_day", F.to_date("sched_ts"))
         .select(
+            *carry,
             "company_id", "flight_number", "scheduled_departure_station_code",
             "scheduled_arrival_station_code", "sched_ts", "actual_ts", "flight_day",
             "total_seats", "scheduled_ground_time_minutes", "minimum_turn_minutes",
@@ -331,9 +336,9 @@ def _ratio(num: str | Column, den: str | Column, clip: bool = True) -> Column:
     return F.least(F.greatest(r, F.lit(0.0)), F.lit(1.0)) if clip else r
 
 
-def joined_flights(inputs: Inputs) -> DataFrame:
+def joined_flights(inputs: Inputs, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid departures left-joined to the key-level rollup and the airport flag."""
-    flights = with_departure_delay(with_turn_slack(with_calendar(valid_flights(inputs.flights))))
+    flights = with_departure_delay(with_turn_slack(with_calendar(valid_flights(inputs.flights, carry))))
     joined = null_safe_join(flights, flight_day_rollup(inputs), list(S.KEY))
     if inputs.airports is not None:
         lookup = broadcast_if_small(
@@ -367,9 +372,9 @@ def with_ratios(df: DataFrame) -> DataFrame:
     })
 
 
-def flight_day_features(inputs: Inputs) -> DataFrame:
+def flight_day_features(inputs: Inputs, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column feature table, one row per valid departure (repeats kept)."""
-    return with_ratios(with_default_counts(joined_flights(inputs))).select(*S.FEATURE_COLUMNS)
+    return with_ratios(with_default_counts(joined_flights(inputs, carry))).select(*carry, *S.FEATURE_COLUMNS)
 
 
 def ordered_features(features: DataFrame) -> DataFrame:

@@ -248,3 +248,19 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY dep_date ORDER BY sched_tur
       FROM ({FLIGHT_DAY_FEATURES_SQL}) f) t
 WHERE turn_rank <= 5
 """
+
+PARTIAL_FEATURES_SQL = f"""
+SELECT company_id, flight_number, scheduled_departure_station_code, scheduled_arrival_station_code,
+       CAST(sched_ts AS DATE) AS dep_date, CAST(hour(sched_ts) AS BIGINT) AS dep_hour,
+       CAST(isodow(sched_ts) - 1 AS BIGINT) AS dow,
+       coalesce(scheduled_ground_time_minutes, 0.0) AS turn_sched,
+       coalesce(minimum_turn_minutes, 0.0) AS turn_min,
+       coalesce(scheduled_ground_time_minutes, 0.0) - coalesce(minimum_turn_minutes, 0.0) AS sched_turn_slack,
+       CAST(0 AS BIGINT) AS total_pax, CAST(0 AS BIGINT) AS basic_economy_pax, CAST(0 AS BIGINT) AS is_child_count,
+       CAST(0 AS BIGINT) AS lap_child_count, CAST(0 AS BIGINT) AS stroller_users,
+       0.0 AS load_factor, 0.0 AS pct_basic_econ, 0.0 AS pct_children, 0.0 AS stroller_rate,
+       CAST(0 AS BIGINT) AS ssr_count, 0.0 AS ssr_rate, CAST(0 AS BIGINT) AS bags_total,
+       CAST(0 AS BIGINT) AS bags_transfer, 0.0 AS transfer_bag_ratio, false AS is_international,
+       {_DELAY} AS dep_delay_min, {_DELAY} >= 15 AS is_high_delay
+FROM ({_VALID}) v
+"""

@@ -73,9 +73,13 @@ def rank_within(
     order: list[Column],
     name: str = "rank",
     limit: int = WINDOW_GROUP_LIMIT,
+    largest: int | None = None,
 ) -> DataFrame:
-    """1..n within each group by ``order`` (row_number semantics; nulls form a group)."""
-    if largest_group(df, group_cols) <= limit:
+    """1..n within each group by ``order`` (row_number semantics; nulls form a group).
+
+    ``largest`` may pass a known size of the largest group to skip measuring it.
+    """
+    if (largest if largest is not None else largest_group(df, group_cols)) <= limit:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     keyed = [F.col(g).asc_nulls_first() for g in group_cols]

@@ -39,15 +39,27 @@ def with_daily_zscore(df: DataFrame, score: str = "score_raw", day: str = "dep_d
     return null_safe_join(df, stats, [day]).withColumn(name, z).drop("__mean", "__sd", "__min", "__max")
 
 
-def rank_order(score: str = "score_raw") -> list[Column]:
-    """Score descending, tighter slack, higher transfer ratio, then carrier and number."""
-    return [
+# After the documented keys, the remaining ranked-table columns break ties so
+# that reruns number tied departures the same way.
+TIE_COLUMNS = (
+    "scheduled_departure_station_code", "scheduled_arrival_station_code", "dep_hour", "turn_sched",
+    "turn_min", "load_factor", "ssr_rate", "pct_children", "pct_basic_econ", "stroller_rate",
+    "dep_delay_min", "is_high_delay", "is_international",
+)
+
+
+def rank_order(score: str = "score_raw", columns: list[str] | None = None) -> list[Column]:
+    """Score descending, tighter slack, higher transfer ratio, carrier, number, then tie keys."""
+    order = [
         F.col(score).desc_nulls_last(),
         F.col("sched_turn_slack").asc_nulls_last(),
         F.col("transfer_bag_ratio").desc_nulls_last(),
         F.col("company_id").asc_nulls_last(),
         F.col("flight_number").asc_nulls_last(),
     ]
+    if columns is not None:
+        order += [F.col(c).asc_nulls_last() for c in TIE_COLUMNS if c in columns]
+    return order
 
 
 def _tie_columns(df: DataFrame) -> DataFrame:
@@ -59,7 +71,8 @@ def _tie_columns(df: DataFrame) -> DataFrame:
 def with_daily_rank(df: DataFrame, score: str = "score_raw", day: str = "dep_date",
                     name: str = "daily_rank") -> DataFrame:
     """Rank 1..n within each date by ``rank_order``."""
-    return rank_within(_tie_columns(df), [day], rank_order(score), name)
+    df = _tie_columns(df)
+    return rank_within(df, [day], rank_order(score, df.columns), name)
 
 
 def _band(score: Column, q_lo: Column, q_hi: Column, difficult: str) -> Column:

@@ -21,6 +21,10 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return float(v)
+    if isinstance(v, int):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -56,5 +60,6 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 9) -> None:
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows(got, digits), rows(expected, digits)
     assert len(g) == len(e), (len(g), len(e))
-    bad = [(a, b) for a, b in zip(g, e) if a != b]
-    assert not bad, bad[:5]
+    cols = list(got.columns)
+    bad = [{cols[i]: (x, y) for i, (x, y) in enumerate(zip(a, b)) if x != y} for a, b in zip(g, e) if a != b]
+    assert not bad, (len(bad), bad[:5])
