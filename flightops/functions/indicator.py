@@ -25,7 +25,7 @@ def indicator(c: Column, dtype: T.DataType | None = None) -> Column:
         return F.coalesce(F.nanvl(v, F.lit(None).cast("double")), F.lit(0.0))
     t = strip_ws(c.cast("string"))
     return F.coalesce(
-        number_value(t),
+        number_value(t, stripped=True),
         F.when(F.lower(t).isin(*YES_TOKENS), F.lit(1.0)),
         F.lit(0.0),
     )

@@ -17,9 +17,13 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
 
+# Characters trimmed as white space: space, tab, newline, vertical tab, form feed, return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (tabs and newlines too), without a regex."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_number_text(c: Column) -> Column:
@@ -27,10 +31,15 @@ def is_number_text(c: Column) -> Column:
     return F.coalesce(strip_ws(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def number_value(c: Column) -> Column:
-    """The number a text spells, or null when it spells none."""
-    t = strip_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+def number_value(c: Column, stripped: bool = False) -> Column:
+    """The number a text spells, or null when it spells none.
+
+    The cheap cast runs first; the pattern (which rejects forms such as
+    ``1f`` or ``NaN`` that the cast would accept) only checks its successes.
+    """
+    t = c if stripped else strip_ws(c)
+    v = t.try_cast("double")
+    return F.when(v.isNotNull() & t.rlike(NUMBER_PATTERN), v)
 
 
 def is_integer_text(c: Column) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from flightops.operators.logistic import FitError, fit_logistic, information_matrix
 from flightops.operators.order_stats import approx_quantiles, exact_quantiles
 
-_TIGHT = F.col("turn_sched") <= F.col("turn_min")
+def _tight():
+    return F.col("turn_sched") <= F.col("turn_min")
 
 
 def delay_means(features: DataFrame) -> DataFrame:
@@ -29,12 +30,12 @@ def delay_means(features: DataFrame) -> DataFrame:
 
 def tight_turn_count(features: DataFrame) -> DataFrame:
     """Departures whose scheduled turn is no longer than the minimum turn."""
-    return features.agg(F.count_if(_TIGHT).cast("bigint").alias("tight_turns"))
+    return features.agg(F.count_if(_tight()).cast("bigint").alias("tight_turns"))
 
 
 def tight_turns_by_day(features: DataFrame) -> DataFrame:
     """Tight turns per departure date, 0 for dates without any."""
-    return features.groupBy("dep_date").agg(F.count_if(_TIGHT).cast("bigint").alias("tight_turns"))
+    return features.groupBy("dep_date").agg(F.count_if(_tight()).cast("bigint").alias("tight_turns"))
 
 
 def load_summary(features: DataFrame, approx: bool = False) -> DataFrame:
@@ -190,7 +191,7 @@ def eda_metrics(features: DataFrame) -> DataFrame:
     base = features.agg(
         F.avg("dep_delay_min").alias("avg_dep_delay_min"),
         F.avg(F.col("is_high_delay").cast("double")).alias("pct_high_delay"),
-        F.count_if(_TIGHT).cast("bigint").alias("tight_turns"),
+        F.count_if(_tight()).cast("bigint").alias("tight_turns"),
         F.avg("transfer_bag_ratio").alias("avg_transfer_bag_ratio"),
         F.avg("load_factor").alias("load_mean"),
         _corr(F.col("load_factor"), F.col("dep_delay_min")).alias("corr_delay"),

@@ -24,10 +24,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as one large Parquet row group is read by a single task,
+    leaving the other cores idle for every row-level rule downstream. Large
+    tables split into many more partitions than cores, so this is a no-op at
+    scale and only evens out small, single-file inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The table as stored, or None when the folder has no such table."""
+    """The table as stored (spread over the cores), or None when the folder has no such table."""
     try:
-        return spark.read.parquet(table_path(data_dir, name))
+        return spread(spark.read.parquet(table_path(data_dir, name)))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
