@@ -96,14 +96,17 @@ def _interpolate(lo_v: Column, hi_v: Column, frac: Column) -> Column:
     return lo_v + (hi_v - lo_v) * frac
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: list[float], group_cols: list[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], group_cols: list[str] = (),
+                    largest: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position q*(n-1) over the sorted non-null values).
 
     Returns one row per group with columns ``q0, q1, ...`` (global: one row).
+    ``largest`` may pass a known bound on the values per group to skip measuring it.
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    if largest_group(vals, group_cols) <= EXACT_AGG_LIMIT:
+    size = largest if largest is not None else largest_group(vals, group_cols)
+    if size <= EXACT_AGG_LIMIT:
         agg = F.percentile(F.col("__v"), F.array(*[F.lit(float(q)) for q in qs]))
         out = (vals.groupBy(*group_cols) if group_cols else vals.groupBy()).agg(agg.alias("__qs"))
         return out.select(*group_cols, *[F.col("__qs")[i].alias(f"q{i}") for i in range(len(qs))])

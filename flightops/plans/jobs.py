@@ -6,15 +6,28 @@ the operators of ``flightops.operators``; none collects rows to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops import schema as S
+from flightops.functions.clock import clock_minutes as clock_minutes_of
 from flightops.functions.indicator import indicator
 from flightops.functions.times import day_key as day_of_column
 from flightops.functions.times import to_time
+from flightops.operators import bundle, conform, model, smooth, stats
 from flightops.operators import features as FE
+from flightops.operators import sql_features as Q
+from flightops.operators.order_stats import with_global_position
+from flightops.operators.ranking import delivered_order
+from flightops.plans.departure_risk import importance_table, run_departure_risk
+from flightops.session import output_dir, shared_dir
 from flightops.sources.tables import load_inputs, read_raw
+from flightops.sources.tables import pad_columns as pad_table
+from flightops.streaming.rollups import run_delay_board, run_passenger_rollup
+
+LOG = logging.getLogger("flightops")
 
 
 def _inputs(spark, data_dir, *tables):
@@ -171,82 +184,69 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.flight_day_features(_inputs(spark, data_dir))
 
 
+def _features_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table built once and checkpointed, for jobs that read it in several passes.
+
+    The checkpoint sits in the shared checkpoint folder, so the passes (and
+    an executor lost between them) re-read it instead of rebuilding it.
+    """
+    shared_dir(spark)
+    return _features(spark, data_dir).checkpoint(eager=True)
+
+
 def delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay, high-delay share and mean transfer-bag ratio."""
-    from flightops.operators import stats
-
     return stats.delay_means(_features(spark, data_dir))
 
 
 def tight_turn_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures whose scheduled turn is no longer than the minimum."""
-    from flightops.operators import stats
-
     return stats.tight_turn_count(_features(spark, data_dir))
 
 
 def tight_turns_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tight turns per departure date."""
-    from flightops.operators import stats
-
     return stats.tight_turns_by_day(_features(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and 95th percentile of load factor."""
-    from flightops.operators import stats
-
-    return stats.load_summary(_features(spark, data_dir))
+    return stats.load_summary(_features_once(spark, data_dir))
 
 
 def approx_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load-factor mean with one-pass approximate median and 95th percentile."""
-    from flightops.operators import stats
-
-    return stats.load_summary(_features(spark, data_dir), approx=True)
+    return stats.load_summary(_features_once(spark, data_dir), approx=True)
 
 
 def load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of load factor with delay and with the high-delay label."""
-    from flightops.operators import stats
-
     return stats.load_correlation(_features(spark, data_dir))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin histogram of departure delay."""
-    from flightops.operators import stats
-
-    return stats.delay_histogram(_features(spark, data_dir))
+    return stats.delay_histogram(_features_once(spark, data_dir))
 
 
 def ratio_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of the transfer-bag ratio per delay class."""
-    from flightops.operators import stats
-
-    return stats.ratio_density_by_class(_features(spark, data_dir))
+    return stats.ratio_density_by_class(_features_once(spark, data_dir))
 
 
 def load_delay_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOWESS curve of delay against load factor."""
-    from flightops.operators import smooth
-
-    return smooth.load_delay_smooth(_features(spark, data_dir))
+    return smooth.load_delay_smooth(_features_once(spark, data_dir))
 
 
 def logit_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic effect of the SSR rate on high delay, with its Wald test."""
-    from flightops.operators import stats
-
-    return stats.logit_effect(_features(spark, data_dir))
+    return stats.logit_effect(_features_once(spark, data_dir))
 
 
 def eda_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All descriptive statistics as one record, written as the run summary."""
-    from flightops.operators import stats
-    from flightops.session import output_dir
-
-    out = stats.eda_metrics(_features(spark, data_dir))
+    out = stats.eda_metrics(_features_once(spark, data_dir))
     path = output_dir(spark, "eda_metrics", data_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -254,9 +254,6 @@ def eda_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with its 1-based delivered position (carrier, date, number)."""
-    from flightops.operators.order_stats import with_global_position
-    from flightops.operators.ranking import delivered_order
-
     pos = with_global_position(_features(spark, data_dir), delivered_order(), "position")
     return pos.select(*S.FEATURE_COLUMNS, (F.col("position") + 1).alias("position"))
 
@@ -265,8 +262,6 @@ def ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine model features and the label of every feature row."""
-    from flightops.operators import model
-
     return model.model_inputs(_features(spark, data_dir))
 
 
@@ -276,32 +271,24 @@ def _fill_rows(spark, fills):
 
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median fill values of the continuous features and the mode of the binary one."""
-    from flightops.operators import model
-
-    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(_features(spark, data_dir))).fills)
+    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(_features_once(spark, data_dir))).fills)
 
 
 def approx_impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values with one-pass approximate medians (mode stays exact)."""
-    from flightops.operators import model
-
-    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(_features(spark, data_dir)), approx=True).fills)
+    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(_features_once(spark, data_dir)), approx=True).fills)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre (mean) and scale (population sd, 1 when 0) of each continuous feature after imputation."""
-    from flightops.operators import model
-
-    prep = model.fit_preprocessing(model.model_inputs(_features(spark, data_dir)))
+    prep = model.fit_preprocessing(model.model_inputs(_features_once(spark, data_dir)))
     return spark.createDataFrame([(c, m, s) for c, (m, s) in prep.scales.items()],
                                  "feature string, center double, scale double")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-balanced folds from a seeded shuffle (seed 17)."""
-    from flightops.operators import model
-
-    feats = _features(spark, data_dir)
+    feats = _features_once(spark, data_dir)
     keep = tuple(c for c in feats.columns if c not in S.MODEL_FEATURES and c != S.LABEL)
     folded = model.with_folds(model.model_inputs(feats, keep), "label", model.DEFAULT_SEED)
     return folded.select("company_id", "flight_number", "dep_date", "label", "fold")
@@ -309,38 +296,26 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic model fitted on all preprocessed feature rows."""
-    from flightops.operators import model
-
-    beta, _ = model.fit_full_logistic(_features(spark, data_dir))
+    beta, _ = model.fit_full_logistic(_features_once(spark, data_dir))
     return spark.createDataFrame(list(zip(model.term_names(), map(float, beta))), "term string, coefficient double")
 
 
 def calibrated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained calibrated model, as its parameter table."""
-    from flightops.operators import model
-
-    m = model.train_calibrated_model(_features(spark, data_dir))
+    m = model.train_calibrated_model(_features_once(spark, data_dir))
     return spark.createDataFrame(m.to_rows(), model.MODEL_TABLE_SCHEMA)
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay probability of every departure from the calibrated model."""
-    from flightops.operators import model
-    from flightops.session import shared_dir
-
-    shared_dir(spark)
-    feats = _features(spark, data_dir).checkpoint(eager=True)
+    feats = _features_once(spark, data_dir)
     m = model.train_calibrated_model(feats)
     return m.score(feats, keep=("company_id", "flight_number", "dep_date"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|mean fold coefficient| per feature, written ordered by importance."""
-    from flightops.operators import model
-    from flightops.plans.departure_risk import importance_table
-    from flightops.session import output_dir
-
-    m = model.train_calibrated_model(_features(spark, data_dir))
+    m = model.train_calibrated_model(_features_once(spark, data_dir))
     table = importance_table(spark, m).orderBy(F.col("abs_coef").desc_nulls_last())
     path = output_dir(spark, "feature_importance", data_dir)
     table.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
@@ -349,11 +324,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save the model as a table, reload it and score the feature rows with it."""
-    from flightops.operators import model
-    from flightops.session import output_dir
-
     path = output_dir(spark, "model", data_dir)
-    model.save_model(spark, model.train_calibrated_model(_features(spark, data_dir)), path)
+    model.save_model(spark, model.train_calibrated_model(_features_once(spark, data_dir)), path)
     reloaded = model.load_model(spark, path)
     return reloaded.score(_features(spark, data_dir), keep=("company_id", "flight_number", "dep_date"))
 
@@ -362,9 +334,6 @@ def model_save_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to an audited, ranked export; returns the ranked rows."""
-    from flightops.plans.departure_risk import run_departure_risk
-    from flightops.session import output_dir
-
     return run_departure_risk(spark, data_dir, output_dir(spark, "departure_risk_run", data_dir)).ranked
 
 
@@ -385,55 +354,39 @@ def _raw_frames(spark, data_dir, names):
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised name of every column of the six tables."""
-    from flightops.operators import conform
-
     return conform.header_report(spark, _raw_frames(spark, data_dir, _ALL_TABLES))
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type vote of every text column of the six tables."""
-    from flightops.operators import conform
-
     return conform.type_vote_report(spark, _raw_frames(spark, data_dir, _ALL_TABLES))
 
 
 def pad_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """pnr_remarks with absent expected key columns added as typed nulls."""
-    from flightops.sources.tables import pad_columns as pad
-
-    padded, present, missing = pad(read_raw(spark, data_dir, "pnr_remarks"), S.EXPECTED_KEYS)
-    import logging
-
-    logging.getLogger("flightops").info("pnr_remarks expected columns present %s, missing %s", present, missing)
+    padded, present, missing = pad_table(read_raw(spark, data_dir, "pnr_remarks"), S.EXPECTED_KEYS)
+    LOG.info("pnr_remarks expected columns present %s, missing %s", present, missing)
     return padded
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column chosen for each logical input field."""
-    from flightops.operators import conform
-
     return conform.alias_report(spark, _raw_frames(spark, data_dir, S.INPUT_TABLES))
 
 
 def elect_day_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day column elected for each fact table and the rows it dates."""
-    from flightops.operators import conform
-
     return conform.day_column_report(spark, _raw_frames(spark, data_dir, S.INPUT_TABLES[:4]))
 
 
 def schema_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absent tables and missing expected columns."""
-    from flightops.operators import conform
-
     frames = _raw_frames(spark, data_dir, S.INPUT_TABLES)
     return conform.schema_gap_report(spark, frames, [n for n in S.INPUT_TABLES if n not in frames])
 
 
 def bundle_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and missing key columns of each of the five loaded tables."""
-    from flightops.operators import conform
-
     inp = load_inputs(spark, data_dir)
     frames = {"flight_legs": inp.flights, **{n: inp.raw[n] for n in S.INPUT_TABLES[1:]}}
     return conform.bundle_report(frames)
@@ -442,38 +395,26 @@ def bundle_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL definition
 
 def sql_passenger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    from flightops.operators import sql_features as Q
-
     return Q.sql_passenger_rollup(read_raw(spark, data_dir, "pnr_bookings"))
 
 
 def sql_remark_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    from flightops.operators import sql_features as Q
-
     return Q.sql_remark_rollup(read_raw(spark, data_dir, "pnr_remarks"))
 
 
 def sql_bag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    from flightops.operators import sql_features as Q
-
     return Q.sql_bag_rollup(read_raw(spark, data_dir, "bag_tags"))
 
 
 def sql_airport_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    from flightops.operators import sql_features as Q
-
     return Q.sql_airport_flags(read_raw(spark, data_dir, "airport_codes"))
 
 
 def sql_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from flightops.operators import sql_features as Q
-
     return Q.sql_feature_table(_inputs(spark, data_dir))
 
 
 def feature_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    from flightops.operators import sql_features as Q
-
     return Q.definition_diff(_inputs(spark, data_dir))
 
 
@@ -481,38 +422,27 @@ def feature_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled and actual clock texts of the on-time extract with their minutes."""
-    from flightops.functions.clock import clock_minutes as minutes
-
     o = read_raw(spark, data_dir, "ontime_history")
-    return o.select("crs_dep_time", minutes(F.col("crs_dep_time")).alias("crs_dep_minutes"),
-                    "dep_time", minutes(F.col("dep_time")).alias("dep_minutes"))
+    return o.select("crs_dep_time", clock_minutes_of(F.col("crs_dep_time")).alias("crs_dep_minutes"),
+                    "dep_time", clock_minutes_of(F.col("dep_time")).alias("dep_minutes"))
 
 
 def threshold_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 delay label of every on-time row."""
-    from flightops.operators import bundle
-
     labelled, src = bundle.threshold_target(read_raw(spark, data_dir, "ontime_history"))
     return labelled.select(src, "target")
 
 
 def temporal_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time rows with calendar parts and clock minutes."""
-    from flightops.operators import bundle
-
     return bundle.temporal_expand(read_raw(spark, data_dir, "ontime_history"))
 
 
 def feature_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and label of the on-time extract (roles and context are logged)."""
-    import logging
-
-    from flightops.operators import bundle
-
     b = bundle.feature_bundle(read_raw(spark, data_dir, "ontime_history"))
-    log = logging.getLogger("flightops")
-    log.info("context columns: %s", b.context_columns)
-    log.info("numeric columns: %s; categorical columns: %s", b.numeric_columns, b.categorical_columns)
+    LOG.info("context columns: %s", b.context_columns)
+    LOG.info("numeric columns: %s; categorical columns: %s", b.numeric_columns, b.categorical_columns)
     return b.features
 
 
@@ -520,15 +450,9 @@ def feature_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_passenger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger rollup maintained by a stream over the booking files."""
-    from flightops.session import output_dir
-    from flightops.streaming.rollups import run_passenger_rollup
-
     return run_passenger_rollup(spark, data_dir, output_dir(spark, "streaming_passenger_rollup", data_dir))
 
 
 def streaming_daily_delay_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day delay board maintained by a stream over the flight files."""
-    from flightops.session import output_dir
-    from flightops.streaming.rollups import run_delay_board
-
     return run_delay_board(spark, data_dir, output_dir(spark, "streaming_daily_delay_board", data_dir))
