@@ -176,3 +176,43 @@ def bundle_report(frames: dict[str, DataFrame]) -> DataFrame:
             F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing_keys"),
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- input quality
+
+def input_quality(frames: dict[str, DataFrame]) -> DataFrame:
+    """Per input table: rows, exact repeat rows, rows with a null designator or day, bad times.
+
+    One aggregate per table plus one distinct count for the repeats; the
+    distinct pre-aggregates copies on each task, so many copies of one row
+    cost no more than one.
+    """
+    parts = []
+    for name in S.INPUT_TABLES:
+        df = frames.get(name)
+        if df is None:
+            continue
+        cols = df.columns
+        designator = [c for c in S.DESIGNATOR if c in cols]
+        null_designator = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in designator], F.lit(False))
+        day_col = next((c for c in S.DAY_CANDIDATES if c in cols), None)
+        null_day = day_key(F.col(day_col), df.schema[day_col].dataType).isNull() if day_col else F.lit(False)
+        if S.SCHEDULE_COLUMN in cols and isinstance(df.schema[S.SCHEDULE_COLUMN].dataType, T.StringType):
+            bad_time = parse_time_text(F.col(S.SCHEDULE_COLUMN)).isNull()
+        else:
+            bad_time = F.lit(False)
+        counts = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(null_designator).alias("null_designator_rows"),
+            F.count_if(null_day if day_col else F.lit(False)).alias("null_day_rows"),
+            F.count_if(bad_time).alias("unparseable_schedule_rows"),
+        )
+        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        parts.append(counts.join(F.broadcast(distinct), how="inner").select(
+            F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
+            (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
+            F.col("null_designator_rows").cast("bigint").alias("null_designator_rows"),
+            F.col("null_day_rows").cast("bigint").alias("null_day_rows"),
+            F.col("unparseable_schedule_rows").cast("bigint").alias("unparseable_schedule_rows"),
+        ))
+    return reduce(DataFrame.unionByName, parts)

@@ -264,3 +264,24 @@ SELECT company_id, flight_number, scheduled_departure_station_code, scheduled_ar
        {_DELAY} AS dep_delay_min, {_DELAY} >= 15 AS is_high_delay
 FROM ({_VALID}) v
 """
+
+
+def _quality(table: str, designator: bool, day: str | None, schedule: bool) -> str:
+    nd = "count_if(company_id IS NULL OR flight_number IS NULL)" if designator else "0"
+    dd = f"count_if({day} IS NULL)" if day else "0"
+    bt = f"count_if({_time('scheduled_departure_datetime_local')} IS NULL)" if schedule else "0"
+    return f"""SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS BIGINT) AS repeated_rows,
+       CAST({nd} AS BIGINT) AS null_designator_rows, CAST({dd} AS BIGINT) AS null_day_rows,
+       CAST({bt} AS BIGINT) AS unparseable_schedule_rows FROM {table}"""
+
+
+INPUT_QUALITY_REPORT_SQL = " UNION ALL ".join([
+    _quality("flight_legs", True, None, True).replace(
+        "CAST(0 AS BIGINT) AS null_day_rows",
+        f"CAST(count_if({_time('scheduled_departure_datetime_local')} IS NULL) AS BIGINT) AS null_day_rows"),
+    _quality("pnr_bookings", True, "scheduled_departure_date_local", False),
+    _quality("pnr_remarks", True, None, False),
+    _quality("bag_tags", True, "scheduled_departure_date_local", False),
+    _quality("airport_codes", False, None, False),
+])

@@ -392,6 +392,11 @@ def bundle_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.bundle_report(frames)
 
 
+def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirt in each raw input table: repeats, null designators and days, unparseable schedules."""
+    return conform.input_quality(_raw_frames(spark, data_dir, S.INPUT_TABLES))
+
+
 # ---------------------------------------------------------------- SQL definition
 
 def sql_passenger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
