@@ -16,6 +16,9 @@ from flightops.functions.text import number_value, strip_ws
 
 # Texts read as "yes" once trimmed and lower-cased.
 YES_TOKENS = ("y", "yes", "true", "t")
+# Common texts that give 0 (none of them spells a non-zero number); deciding
+# them up front skips the number test for most values.
+ZERO_TOKENS = ("n", "no", "false", "f", "", "0")
 
 
 def indicator(c: Column, dtype: T.DataType | None = None) -> Column:
@@ -24,8 +27,9 @@ def indicator(c: Column, dtype: T.DataType | None = None) -> Column:
         v = c.cast("double")
         return F.coalesce(F.nanvl(v, F.lit(None).cast("double")), F.lit(0.0))
     t = strip_ws(c.cast("string"))
-    return F.coalesce(
-        number_value(t, stripped=True),
-        F.when(F.lower(t).isin(*YES_TOKENS), F.lit(1.0)),
-        F.lit(0.0),
+    low = F.lower(t)
+    return (
+        F.when(low.isin(*YES_TOKENS), F.lit(1.0))
+        .when(low.isin(*ZERO_TOKENS), F.lit(0.0))
+        .otherwise(F.coalesce(number_value(t, stripped=True), F.lit(0.0)))
     )

@@ -34,12 +34,12 @@ def is_number_text(c: Column) -> Column:
 def number_value(c: Column, stripped: bool = False) -> Column:
     """The number a text spells, or null when it spells none.
 
-    The cheap cast runs first; the pattern (which rejects forms such as
-    ``1f`` or ``NaN`` that the cast would accept) only checks its successes.
+    The pattern runs before the cast: it rejects forms such as ``1f`` or
+    ``NaN`` that the cast would accept, and it is much cheaper than a cast
+    that fails.
     """
     t = c if stripped else strip_ws(c)
-    v = t.try_cast("double")
-    return F.when(v.isNotNull() & t.rlike(NUMBER_PATTERN), v)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def is_integer_text(c: Column) -> Column:

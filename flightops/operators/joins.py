@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A lookup side is broadcast only when its stored input is at most this size.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def null_safe_join(
@@ -30,11 +30,15 @@ def null_safe_join(
     return left.join(renamed, cond, how).drop(*[f"__r_{r}" for _, r in pairs])
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side holds at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the files behind ``df`` are at most ``limit_bytes``.
 
-    Beyond the limit the plan keeps its shuffle join, which adaptive execution
-    may still turn into a broadcast from the measured size at run time.
+    ``df`` must be the lookup derived from those files by row-reducing steps
+    (filters, projections, aggregates), so its size is bounded by their size.
+    The check reads file-system metadata only. Beyond the limit the plan
+    keeps its shuffle join, which adaptive execution may still turn into a
+    broadcast from the measured size at run time.
     """
-    small = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if small else df
+    from flightops.sources.tables import input_bytes
+
+    return F.broadcast(df) if input_bytes(df) <= limit_bytes else df

@@ -314,11 +314,16 @@ def train_calibrated_model(features: DataFrame, seed: int = DEFAULT_SEED, c: flo
     table = folded.select(*feats, "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folds = list(range(N_FOLDS))
-        # Each row trains the four models whose held-out fold is not its own.
-        # 0.5|w|^2 + C * sum logloss  <=>  penalty 1/C on the unit-weight sums.
-        betas = fit_logistic(table, feats, "label", penalty=1.0 / c, group="fold", groups=folds, others=True)
         counts = {(r["fold"], r["label"]): r["n"] for r in
                   table.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Each row trains the four models whose held-out fold is not its own,
+        # starting from the training rows' class log-odds.
+        # 0.5|w|^2 + C * sum logloss  <=>  penalty 1/C on the unit-weight sums.
+        pos = {k: sum(n for (f, lab), n in counts.items() if f != k and lab == 1) for k in folds}
+        neg = {k: sum(n for (f, lab), n in counts.items() if f != k and lab == 0) for k in folds}
+        init = {k: np.r_[np.log((pos[k] + 0.5) / (neg[k] + 0.5)), np.zeros(len(feats))] for k in folds}
+        betas = fit_logistic(table, feats, "label", penalty=1.0 / c, group="fold", groups=folds, others=True,
+                             start=init)
         held = table.withColumn("__f", margin(betas, feats, "fold"))
         target = F.lit(None).cast("double")
         for k in folds:

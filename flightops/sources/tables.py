@@ -24,18 +24,39 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# A scan task should carry at least this many bytes of stored input before a
+# narrow scan is worth spreading over more cores.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Stored size of the files behind a DataFrame (file-system metadata only, no job)."""
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the cluster has cores.
 
     A table stored as one large Parquet row group is read by a single task,
-    leaving the other cores idle for every row-level rule downstream. Large
-    tables split into many more partitions than cores, so this is a no-op at
-    scale and only evens out small, single-file inputs.
+    leaving the other cores idle for every row-level rule downstream. Such a
+    scan is hash-spread over up to one partition per core (about 1 MB of
+    stored input each); small tables and tables that already split into many
+    partitions, as any large table does, are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = df.rdd.getNumPartitions()
+    if parts >= cores:
+        return df
+    target = min(cores, input_bytes(df) // SPREAD_BYTES_PER_TASK)
+    if target <= parts:
+        return df
+    return df.repartition(int(target), F.xxhash64(*df.columns))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
