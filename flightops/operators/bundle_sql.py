@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the generic delay bundle."""
+"""Expected results, stated in DuckDB SQL, for the generic delay bundle."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Flight-day feature table: one row per valid departure.
 
-The plan follows the reference job's shape but is written for Spark:
+The plan is written for Spark:
 
 * child tables (bookings, bags and, when dated, remarks) are projected to a
   common layout of key plus measures, unioned, and reduced to flight-day with

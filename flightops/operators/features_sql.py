@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning and feature queries.
+"""Expected results, stated in DuckDB SQL, for the cleaning and feature queries.
 
 Each constant states, over the raw input tables registered as views under
 their own names, what the matching DataFrame operator returns. The tests run

@@ -1,6 +1,6 @@
 """Calibrated delay model: five fold models, each with a sigmoid calibrator.
 
-Training follows the reference job's recipe, expressed as Spark jobs:
+Training, expressed as Spark jobs:
 
 1. model inputs: nine features (eight continuous, one binary) and the label;
 2. preprocessing fitted once on all rows: median / most-frequent imputation,
@@ -50,13 +50,14 @@ def model_inputs(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return features.select(*keep, *cont, *binary, label)
 
 
-def _moment_aggs(approx: bool) -> list[Column]:
+def _moment_aggs(approx: bool, medians: bool = True) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("__n"),
             F.count_if(F.col("label") == 1).alias("__pos"), F.count_if(F.col("label") == 0).alias("__neg")]
     for c in S.CONTINUOUS_FEATURES:
-        med = F.percentile_approx(c, 0.5, 10_000) if approx else F.median(c)
-        aggs += [med.alias(f"med_{c}"), F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"),
-                 F.var_pop(c).alias(f"v_{c}")]
+        if medians:
+            med = F.percentile_approx(c, 0.5, 10_000) if approx else F.median(c)
+            aggs.append(med.alias(f"med_{c}"))
+        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"), F.var_pop(c).alias(f"v_{c}")]
     aggs += [F.mode(c, deterministic=True).alias(f"mode_{c}") for c in S.BINARY_FEATURES]
     return aggs
 
@@ -108,7 +109,7 @@ def _pooled_scale(n, n1, m1, v1, fill):
 
 
 def _fit_preprocessing_large(inputs: DataFrame) -> Preprocessing:
-    base = inputs.agg(*[a for a in _moment_aggs(True) if not str(a).startswith("Column<'percentile_approx")]).first()
+    base = inputs.agg(*_moment_aggs(True, medians=False)).first()
     fills, scales = {}, {}
     n = base["__n"]
     for c in S.CONTINUOUS_FEATURES:

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the SQL definition of the feature table."""
+"""Expected results, stated in DuckDB SQL, for the SQL definition of the feature table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the descriptive statistics and model inputs."""
+"""Expected results, stated in DuckDB SQL, for the descriptive statistics and model inputs."""
 
 from __future__ import annotations
 

@@ -340,6 +340,7 @@ def departure_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_from_partial_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table from flight_legs alone, the other inputs counting as empty."""
     inp = load_inputs(spark, data_dir, tables=("flight_legs",), required=("flight_legs",))
+    LOG.info("absent input tables, counted as empty: %s", ", ".join(inp.absent))
     return FE.flight_day_features(inp)
 
 

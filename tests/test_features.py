@@ -1,4 +1,4 @@
-"""Feature table: the hand-worked case, laws, and the reference SQL on real tables."""
+"""Feature table: the hand-worked case, laws, and SQL statements of the expected results on real tables."""
 
 import datetime
 
@@ -63,7 +63,7 @@ def test_partial_inputs_give_zero_counts(spark, small_dir):
     assert f.where(" OR ".join(f"{c} != 0" for c in S.COUNT_COLUMNS) + " OR is_international").count() == 0
 
 
-ORACLES = {
+EXPECTED_SQL = {
     "parse_timestamps": FQ.PARSE_TIMESTAMPS_SQL, "conformed_flight_legs": FQ.CONFORMED_FLIGHT_LEGS_SQL,
     "day_key": FQ.DAY_KEY_SQL, "coerce_indicator": FQ.COERCE_INDICATOR_SQL, "valid_flights": FQ.VALID_FLIGHTS_SQL,
     "calendar_parts": FQ.CALENDAR_PARTS_SQL, "turn_slack": FQ.TURN_SLACK_SQL,
@@ -78,9 +78,9 @@ ORACLES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, ORACLES[name]))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, odd_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, EXPECTED_SQL[name]))
 
 
 def test_one_shuffle_for_child_tables(spark, small_dir):

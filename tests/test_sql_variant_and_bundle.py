@@ -1,4 +1,4 @@
-"""SQL definition of the features and the generic delay bundle against reference SQL."""
+"""SQL definition of the features and the generic delay bundle against SQL statements of their expected results."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from flightops.operators import bundle_sql as BQ
 from flightops.operators import sql_features_sql as QQ
 from flightops.plans import jobs
 
-ORACLES = {
+EXPECTED_SQL = {
     "sql_passenger_rollup": QQ.SQL_PASSENGER_ROLLUP_SQL, "sql_remark_rollup": QQ.SQL_REMARK_ROLLUP_SQL,
     "sql_bag_rollup": QQ.SQL_BAG_ROLLUP_SQL, "sql_airport_flags": QQ.SQL_AIRPORT_FLAGS_SQL,
     "sql_feature_table": QQ.SQL_FEATURE_TABLE_SQL, "clock_minutes": BQ.CLOCK_MINUTES_SQL,
@@ -15,9 +15,9 @@ ORACLES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, ORACLES[name]))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, odd_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, EXPECTED_SQL[name]))
 
 
 def test_definition_diff(spark, odd_dir):

@@ -1,4 +1,4 @@
-"""Statistics against NumPy and the reference SQL."""
+"""Statistics against NumPy and SQL statements of their expected results."""
 
 import math
 
@@ -10,7 +10,7 @@ from flightops.operators import stats as ST
 from flightops.operators import stats_sql as ES
 from flightops.plans import jobs
 
-ORACLES = {
+EXPECTED_SQL = {
     "delay_means": ES.DELAY_MEANS_SQL, "tight_turn_count": ES.TIGHT_TURN_COUNT_SQL,
     "tight_turns_by_day": ES.TIGHT_TURNS_BY_DAY_SQL, "load_summary": ES.LOAD_SUMMARY_SQL,
     "load_correlation": ES.LOAD_CORRELATION_SQL, "delay_histogram": ES.DELAY_HISTOGRAM_SQL,
@@ -18,9 +18,9 @@ ORACLES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, ORACLES[name]))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, odd_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), duck(odd_dir, EXPECTED_SQL[name]))
 
 
 def test_density_matches_numpy(spark, odd_dir):

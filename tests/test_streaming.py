@@ -1,7 +1,5 @@
 """Streaming rollups equal their batch versions, and a restart counts nothing twice."""
 
-import shutil
-
 from flightops.operators import features as FE
 from flightops.plans import jobs
 from flightops.streaming.rollups import run_delay_board, run_passenger_rollup
@@ -35,4 +33,3 @@ def test_delay_board_equals_batch(spark, odd_dir, tmp_path):
     for day, r in got.items():
         assert r["departures"] == expected[day]["count(1)"]
         assert abs(r["avg_dep_delay_min"] - expected[day]["avg(dep_delay_min)"]) < 1e-9
-    shutil.rmtree(str(data))
