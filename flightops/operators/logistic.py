@@ -20,6 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Up to this many input partitions, the per-task partial sums (at most
+# ``2 + d + d*d`` numbers per model and task) are combined on the driver.
+DIRECT_PARTIALS_LIMIT = 64
+
+
 class FitError(RuntimeError):
     """Raised when a model cannot be fitted (no rows, one class, no convergence)."""
 
@@ -96,11 +101,16 @@ def _step_sums(df: DataFrame, betas, features, label, weight, group, others: boo
     d = len(features) + 1
     cols = [*features, label] + ([weight] if weight else []) + ([group] if group else [])
     fn = _partition_sums(betas, features, label, weight, group, others, d)
-    parts = df.select(*cols).mapInPandas(fn, "model int, term int, value double")
-    totals = parts.groupBy("model", "term").agg(F.sum("value").alias("value")).collect()
+    source = df.select(*cols)
+    parts = source.mapInPandas(fn, "model int, term int, value double")
+    if source.rdd.getNumPartitions() <= DIRECT_PARTIALS_LIMIT:
+        # Few tasks: their partial sums are few enough to add up on the driver.
+        totals = parts.collect()
+    else:
+        totals = parts.groupBy("model", "term").agg(F.sum("value").alias("value")).collect()
     raw = {k: np.zeros(2 + d + d * d) for k in betas}
     for r in totals:
-        raw[r["model"]][r["term"]] = r["value"]
+        raw[r["model"]][r["term"]] += r["value"]
     out = {}
     for k, a in raw.items():
         if a[1] == 0.0:
