@@ -466,3 +466,29 @@ def tightest_turns(features: DataFrame, per_day: int = 5) -> DataFrame:
     ).select(
         "dep_date", "turn_rank", "company_id", "flight_number", "sched_turn_slack", "load_factor", "total_pax"
     )
+
+
+# ---------------------------------------------------------------- re-sent legs
+
+LEG_KEY = ("company_id", "flight_number", "scheduled_departure_station_code",
+           "scheduled_arrival_station_code", "sched_ts")
+
+
+def resent_leg_versions(flights: DataFrame) -> DataFrame:
+    """Legs sent more than once with different actual times, one row per version.
+
+    A leg is a designator, route and parsed schedule; its versions are its
+    distinct actual times (a missing actual time is a version too). Versions
+    are first reduced to one row each with their copy count, so the window
+    that counts a leg's versions only sees those few rows.
+    """
+    from pyspark.sql import Window
+
+    legs = with_departure_delay(valid_flights(flights))
+    versions = legs.groupBy(*LEG_KEY, "actual_ts").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("dep_delay_min").alias("dep_delay_min")
+    )
+    w = Window.partitionBy(*LEG_KEY)
+    return versions.withColumn("versions", F.count(F.lit(1)).over(w)).where(F.col("versions") >= 2).select(
+        *LEG_KEY, "actual_ts", "dep_delay_min", "copies", "versions"
+    )

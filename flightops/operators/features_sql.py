@@ -285,3 +285,15 @@ INPUT_QUALITY_REPORT_SQL = " UNION ALL ".join([
     _quality("bag_tags", True, "scheduled_departure_date_local", False),
     _quality("airport_codes", False, None, False),
 ])
+
+RESENT_LEG_VERSIONS_SQL = f"""
+WITH v AS (
+  SELECT company_id, flight_number, scheduled_departure_station_code, scheduled_arrival_station_code,
+         sched_ts, actual_ts, {_DELAY} AS dep_delay_min, CAST(count(*) AS BIGINT) AS copies
+  FROM ({_VALID}) f
+  GROUP BY ALL)
+SELECT *, CAST(count(*) OVER (PARTITION BY company_id, flight_number, scheduled_departure_station_code,
+                              scheduled_arrival_station_code, sched_ts) AS BIGINT) AS versions
+FROM v
+QUALIFY versions >= 2
+"""

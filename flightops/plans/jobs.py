@@ -393,6 +393,11 @@ def bundle_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.bundle_report(frames)
 
 
+def resent_leg_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures re-sent with a different actual time, with every version and its copies."""
+    return FE.resent_leg_versions(_flights(spark, data_dir))
+
+
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirt in each raw input table: repeats, null designators and days, unparseable schedules."""
     return conform.input_quality(_raw_frames(spark, data_dir, S.INPUT_TABLES))

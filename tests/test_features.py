@@ -75,6 +75,7 @@ EXPECTED_SQL = {
     "default_counts": FQ.DEFAULT_COUNTS_SQL, "safe_ratios": FQ.SAFE_RATIOS_SQL,
     "flight_day_features": FQ.FLIGHT_DAY_FEATURES_SQL, "tightest_turns_daily": FQ.TIGHTEST_TURNS_DAILY_SQL,
     "features_from_partial_inputs": FQ.PARTIAL_FEATURES_SQL,
+    "input_quality_report": FQ.INPUT_QUALITY_REPORT_SQL, "resent_leg_versions": FQ.RESENT_LEG_VERSIONS_SQL,
 }
 
 
@@ -99,3 +100,8 @@ def test_elected_day_and_dates(spark, small_dir):
     assert rows["pnr_remarks"]["elected_column"] is None and rows["pnr_remarks"]["usable_rows"] == 0
     assert rows["flight_legs"]["elected_column"] == "scheduled_departure_datetime_local"
     assert isinstance(jobs.valid_flights(spark, small_dir).first()["flight_day"], datetime.date)
+
+
+def test_resent_legs_are_found(spark, odd_dir):
+    rows = jobs.resent_leg_versions(spark, odd_dir).collect()
+    assert rows and all(r["versions"] >= 2 and r["copies"] >= 1 for r in rows)
