@@ -25,6 +25,16 @@ from pyspark.sql import functions as F
 DIRECT_PARTIALS_LIMIT = 64
 
 
+# Rows per task for the iterative fits: enough to amortise a task's fixed
+# cost, few enough that NumPy works on a modest block.
+ROWS_PER_FIT_TASK = 500_000
+
+
+def right_sized(df: DataFrame, rows: int) -> DataFrame:
+    """Merge partitions (no shuffle) so each fit task gets about ``ROWS_PER_FIT_TASK`` rows."""
+    return df.coalesce(max(1, -(-int(rows) // ROWS_PER_FIT_TASK)))
+
+
 class FitError(RuntimeError):
     """Raised when a model cannot be fitted (no rows, one class, no convergence)."""
 
@@ -91,7 +101,8 @@ def _partition_sums(betas, features, label, weight, group, others, d):
     return run
 
 
-def _step_sums(df: DataFrame, betas, features, label, weight, group, others: bool = False):
+def _step_sums(df: DataFrame, betas, features, label, weight, group, others: bool = False,
+               direct: bool = False):
     """Loss, gradient and Hessian of every model at ``betas``.
 
     Each task reduces its rows with NumPy to a few numbers per model; one
@@ -103,7 +114,7 @@ def _step_sums(df: DataFrame, betas, features, label, weight, group, others: boo
     fn = _partition_sums(betas, features, label, weight, group, others, d)
     source = df.select(*cols)
     parts = source.mapInPandas(fn, "model int, term int, value double")
-    if source.rdd.getNumPartitions() <= DIRECT_PARTIALS_LIMIT:
+    if direct:
         # Few tasks: their partial sums are few enough to add up on the driver.
         totals = parts.collect()
     else:
@@ -145,8 +156,9 @@ def fit_logistic(
     betas = {g: (np.asarray(start[g], dtype=float) if start else np.zeros(d)) for g in keys}
     prev = {g: None for g in keys}
     done = {g: False for g in keys}
+    direct = df.rdd.getNumPartitions() <= DIRECT_PARTIALS_LIMIT
     for _ in range(max_iter):
-        sums = _step_sums(df, betas, features, label, weight, group, others)
+        sums = _step_sums(df, betas, features, label, weight, group, others, direct)
         if not sums:
             raise FitError("no training rows")
         new = {}
@@ -179,5 +191,5 @@ def fit_logistic(
 
 def information_matrix(df: DataFrame, beta: np.ndarray, features: list[str], label: str) -> np.ndarray:
     """``sum p(1-p) x x'`` at ``beta`` (no penalty term)."""
-    sums = _step_sums(df, {0: beta}, features, label, None, None)
+    sums = _step_sums(df, {0: beta}, features, label, None, None, direct=False)
     return sums[0][2]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightops import schema as S
-from flightops.operators.logistic import FitError, fit_logistic, margin
+from flightops.operators.logistic import FitError, fit_logistic, margin, right_sized
 from flightops.operators.order_stats import EXACT_AGG_LIMIT, approx_quantiles, exact_quantiles, rank_within
 
 N_FOLDS = 5
@@ -312,7 +312,7 @@ def train_calibrated_model(features: DataFrame, seed: int = DEFAULT_SEED, c: flo
     folded, prep = prepared_training(features, seed, approx)
     fills, scales = prep.fills, prep.scales
     feats = list(S.MODEL_FEATURES)
-    table = folded.select(*feats, "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    table = right_sized(folded.select(*feats, "label", "fold"), prep.rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folds = list(range(N_FOLDS))
         counts = {(r["fold"], r["label"]): r["n"] for r in
@@ -350,7 +350,7 @@ def fit_full_logistic(features: DataFrame, c: float = 1.0, approx: bool = False)
     prep = fit_preprocessing(inputs, approx)
     if min(prep.label_counts.values()) == 0:
         raise FitError("logistic fit needs both label values")
-    scaled = apply_scaling(apply_impute(inputs, prep.fills), prep.scales)
+    scaled = right_sized(apply_scaling(apply_impute(inputs, prep.fills), prep.scales), prep.rows)
     beta = fit_logistic(scaled, list(S.MODEL_FEATURES), "label", penalty=1.0 / c)[0]
     return beta, prep
 

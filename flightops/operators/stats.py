@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.operators.logistic import FitError, fit_logistic, information_matrix
+from flightops.operators.logistic import FitError, fit_logistic, information_matrix, right_sized
 from flightops.operators.order_stats import approx_quantiles, exact_quantiles
 
 def _tight():
@@ -165,9 +165,10 @@ def logit_effect(features: DataFrame) -> DataFrame:
         F.col("is_high_delay").cast("double").alias("y"),
     ).where(F.col("ssr_rate").isNotNull() & F.col("load_factor").isNotNull() & F.col("y").isNotNull())
     schema = "coef double, std_err double, p_value double"
-    labels = rows.agg(F.count_distinct("y").alias("k")).first()["k"]
-    if not labels or labels < 2:
+    shape = rows.agg(F.count_distinct("y").alias("k"), F.count(F.lit(1)).alias("n")).first()
+    if not shape["k"] or shape["k"] < 2:
         return spark.createDataFrame([(None, None, None)], schema)
+    rows = right_sized(rows, shape["n"])
     try:
         beta = fit_logistic(rows, cols, "y", penalty=1.0)[0]
     except FitError:
