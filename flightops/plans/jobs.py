@@ -184,7 +184,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.flight_day_features(_inputs(spark, data_dir))
 
 
-def _features_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built once and checkpointed, for jobs that read it in several passes.
 
     The checkpoint sits in the shared checkpoint folder, so the passes (and
@@ -211,12 +211,12 @@ def tight_turns_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and 95th percentile of load factor."""
-    return stats.load_summary(_features_once(spark, data_dir))
+    return stats.load_summary(materialized_features(spark, data_dir))
 
 
 def approx_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load-factor mean with one-pass approximate median and 95th percentile."""
-    return stats.load_summary(_features_once(spark, data_dir), approx=True)
+    return stats.load_summary(materialized_features(spark, data_dir), approx=True)
 
 
 def load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,27 +226,27 @@ def load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin histogram of departure delay."""
-    return stats.delay_histogram(_features_once(spark, data_dir))
+    return stats.delay_histogram(materialized_features(spark, data_dir))
 
 
 def ratio_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of the transfer-bag ratio per delay class."""
-    return stats.ratio_density_by_class(_features_once(spark, data_dir))
+    return stats.ratio_density_by_class(materialized_features(spark, data_dir))
 
 
 def load_delay_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOWESS curve of delay against load factor."""
-    return smooth.load_delay_smooth(_features_once(spark, data_dir))
+    return smooth.load_delay_smooth(materialized_features(spark, data_dir))
 
 
 def logit_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic effect of the SSR rate on high delay, with its Wald test."""
-    return stats.logit_effect(_features_once(spark, data_dir))
+    return stats.logit_effect(materialized_features(spark, data_dir))
 
 
 def eda_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All descriptive statistics as one record, written as the run summary."""
-    out = stats.eda_metrics(_features_once(spark, data_dir))
+    out = stats.eda_metrics(materialized_features(spark, data_dir))
     path = output_dir(spark, "eda_metrics", data_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -271,24 +271,24 @@ def _fill_rows(spark, fills):
 
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median fill values of the continuous features and the mode of the binary one."""
-    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(_features_once(spark, data_dir))).fills)
+    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(materialized_features(spark, data_dir))).fills)
 
 
 def approx_impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values with one-pass approximate medians (mode stays exact)."""
-    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(_features_once(spark, data_dir)), approx=True).fills)
+    return _fill_rows(spark, model.fit_preprocessing(model.model_inputs(materialized_features(spark, data_dir)), approx=True).fills)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre (mean) and scale (population sd, 1 when 0) of each continuous feature after imputation."""
-    prep = model.fit_preprocessing(model.model_inputs(_features_once(spark, data_dir)))
+    prep = model.fit_preprocessing(model.model_inputs(materialized_features(spark, data_dir)))
     return spark.createDataFrame([(c, m, s) for c, (m, s) in prep.scales.items()],
                                  "feature string, center double, scale double")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-balanced folds from a seeded shuffle (seed 17)."""
-    feats = _features_once(spark, data_dir)
+    feats = materialized_features(spark, data_dir)
     keep = tuple(c for c in feats.columns if c not in S.MODEL_FEATURES and c != S.LABEL)
     folded = model.with_folds(model.model_inputs(feats, keep), "label", model.DEFAULT_SEED)
     return folded.select("company_id", "flight_number", "dep_date", "label", "fold")
@@ -296,26 +296,26 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic model fitted on all preprocessed feature rows."""
-    beta, _ = model.fit_full_logistic(_features_once(spark, data_dir))
+    beta, _ = model.fit_full_logistic(materialized_features(spark, data_dir))
     return spark.createDataFrame(list(zip(model.term_names(), map(float, beta))), "term string, coefficient double")
 
 
 def calibrated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained calibrated model, as its parameter table."""
-    m = model.train_calibrated_model(_features_once(spark, data_dir))
+    m = model.train_calibrated_model(materialized_features(spark, data_dir))
     return spark.createDataFrame(m.to_rows(), model.MODEL_TABLE_SCHEMA)
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay probability of every departure from the calibrated model."""
-    feats = _features_once(spark, data_dir)
+    feats = materialized_features(spark, data_dir)
     m = model.train_calibrated_model(feats)
     return m.score(feats, keep=("company_id", "flight_number", "dep_date"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|mean fold coefficient| per feature, written ordered by importance."""
-    m = model.train_calibrated_model(_features_once(spark, data_dir))
+    m = model.train_calibrated_model(materialized_features(spark, data_dir))
     table = importance_table(spark, m).orderBy(F.col("abs_coef").desc_nulls_last())
     path = output_dir(spark, "feature_importance", data_dir)
     table.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
@@ -325,7 +325,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save the model as a table, reload it and score the feature rows with it."""
     path = output_dir(spark, "model", data_dir)
-    model.save_model(spark, model.train_calibrated_model(_features_once(spark, data_dir)), path)
+    model.save_model(spark, model.train_calibrated_model(materialized_features(spark, data_dir)), path)
     reloaded = model.load_model(spark, path)
     return reloaded.score(_features(spark, data_dir), keep=("company_id", "flight_number", "dep_date"))
 
