@@ -457,6 +457,11 @@ def feature_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.features
 
 
+def hub_on_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time performance of the legacy extract per carrier and scheduled hour."""
+    return bundle.on_time_by_hour(read_raw(spark, data_dir, "ontime_history"))
+
+
 # ---------------------------------------------------------------- streams
 
 def streaming_passenger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ EXPECTED_SQL = {
     "sql_bag_rollup": QQ.SQL_BAG_ROLLUP_SQL, "sql_airport_flags": QQ.SQL_AIRPORT_FLAGS_SQL,
     "sql_feature_table": QQ.SQL_FEATURE_TABLE_SQL, "clock_minutes": BQ.CLOCK_MINUTES_SQL,
     "threshold_target": BQ.THRESHOLD_TARGET_SQL, "temporal_expand": BQ.TEMPORAL_EXPAND_SQL,
+    "hub_on_time_by_hour": BQ.HUB_ON_TIME_BY_HOUR_SQL,
 }
 
 
