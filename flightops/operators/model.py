@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from flightops import schema as S
 from flightops.operators.logistic import FitError, fit_logistic, margin, right_sized
-from flightops.operators.order_stats import EXACT_AGG_LIMIT, approx_quantiles, exact_quantiles, rank_within
+from flightops.operators.order_stats import EXACT_AGG_LIMIT, exact_quantiles, rank_within
 
 N_FOLDS = 5
 DEFAULT_SEED = 17
