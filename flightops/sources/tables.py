@@ -45,7 +45,7 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as one large Parquet row group is read by a single task,
     leaving the other cores idle for every row-level rule downstream. Such a
-    scan is hash-spread over up to one partition per core (about 1 MB of
+    scan is spread round-robin over up to one partition per core (about 1 MB of
     stored input each); small tables and tables that already split into many
     partitions, as any large table does, are left as they are.
     """
@@ -56,7 +56,8 @@ def spread(df: DataFrame) -> DataFrame:
     target = min(cores, input_bytes(df) // SPREAD_BYTES_PER_TASK)
     if target <= parts:
         return df
-    return df.repartition(int(target), F.xxhash64(*df.columns))
+    # Round-robin references no column, so column pruning still reaches the scan.
+    return df.repartition(int(target))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

@@ -28,3 +28,10 @@ def test_feature_scans_are_pruned_and_filtered(spark, small_dir):
     plan = jobs.flight_day_features(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "record_locator" not in plan  # booking and remark ids are never read
     assert "PushedFilters: [IsNotNull(scheduled_departure_date_local)]" in plan
+
+
+def test_spread_scans_keep_column_pruning(spark):
+    from conftest import DATA_ROOT
+
+    plan = executed(jobs.flight_day_features(spark, f"{DATA_ROOT}/sf0.1"))
+    assert "bag_tag_unique_number" not in plan and "record_locator" not in plan
