@@ -492,3 +492,20 @@ def resent_leg_versions(flights: DataFrame) -> DataFrame:
     return versions.withColumn("versions", F.count(F.lit(1)).over(w)).where(F.col("versions") >= 2).select(
         *LEG_KEY, "actual_ts", "dep_delay_min", "copies", "versions"
     )
+
+
+def late_created_bookings(bookings: DataFrame) -> DataFrame:
+    """Per flight-day, bookings created after the departure day and their share of all bookings.
+
+    Same day and key rules as the passenger rollup; one grouped aggregate.
+    """
+    b = bookings.select(
+        _col_or_null(bookings, "company_id", "string").alias("company_id"),
+        _col_or_null(bookings, "flight_number", "bigint").alias("flight_number"),
+        day_of(bookings, elect_day_column(bookings)).alias("flight_day"),
+        _col_or_null(bookings, "pnr_creation_date", "date").alias("created"),
+    ).where(F.col("flight_day").isNotNull())
+    late = F.count_if(F.col("created") > F.col("flight_day")).cast("bigint")
+    return b.groupBy(*S.KEY).agg(F.count(F.lit(1)).alias("bookings"), late.alias("created_after_departure")).withColumn(
+        "share_created_after", F.col("created_after_departure") / F.col("bookings")
+    )

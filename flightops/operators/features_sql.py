@@ -297,3 +297,12 @@ SELECT *, CAST(count(*) OVER (PARTITION BY company_id, flight_number, scheduled_
 FROM v
 QUALIFY versions >= 2
 """
+
+LATE_CREATED_BOOKINGS_SQL = """
+SELECT company_id, flight_number, scheduled_departure_date_local AS flight_day, count(*) AS bookings,
+       CAST(count(*) FILTER (WHERE pnr_creation_date > scheduled_departure_date_local) AS BIGINT) AS created_after_departure,
+       count(*) FILTER (WHERE pnr_creation_date > scheduled_departure_date_local) / count(*) AS share_created_after
+FROM pnr_bookings
+WHERE scheduled_departure_date_local IS NOT NULL
+GROUP BY ALL
+"""

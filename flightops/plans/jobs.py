@@ -114,6 +114,11 @@ def bag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.bag_rollup(_inputs(spark, data_dir, "bag_tags").bags)
 
 
+def late_created_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings created after their departure day, per flight-day."""
+    return FE.late_created_bookings(_inputs(spark, data_dir, "pnr_bookings").bookings)
+
+
 def booking_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flight-day keys with bookings."""
     return FE.booking_days(_inputs(spark, data_dir, "pnr_bookings").bookings)
