@@ -306,3 +306,22 @@ FROM pnr_bookings
 WHERE scheduled_departure_date_local IS NOT NULL
 GROUP BY ALL
 """
+
+PAD_COLUMNS_SQL = """
+SELECT *, CAST(NULL AS DATE) AS scheduled_departure_date_local,
+       CAST(NULL AS VARCHAR) AS scheduled_departure_station_code,
+       CAST(NULL AS VARCHAR) AS scheduled_arrival_station_code
+FROM pnr_remarks
+"""
+
+ELECT_DAY_COLUMN_SQL = f"""
+SELECT 'flight_legs' AS table_name, 'scheduled_departure_datetime_local' AS elected_column,
+       CAST(count({_time('scheduled_departure_datetime_local')}) AS BIGINT) AS usable_rows FROM flight_legs
+UNION ALL
+SELECT 'pnr_bookings', 'scheduled_departure_date_local', CAST(count(scheduled_departure_date_local) AS BIGINT)
+FROM pnr_bookings
+UNION ALL
+SELECT 'pnr_remarks', CAST(NULL AS VARCHAR), CAST(0 AS BIGINT)
+UNION ALL
+SELECT 'bag_tags', 'scheduled_departure_date_local', CAST(count(scheduled_departure_date_local) AS BIGINT) FROM bag_tags
+"""

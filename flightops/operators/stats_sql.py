@@ -58,3 +58,19 @@ SELECT CAST(sched_turn_slack AS DOUBLE) AS sched_turn_slack, CAST(transfer_bag_r
        CAST(CASE WHEN is_high_delay THEN 1 ELSE 0 END AS INTEGER) AS label
 FROM ({_F}) f
 """
+
+_CONT = ("sched_turn_slack", "transfer_bag_ratio", "load_factor", "ssr_rate", "pct_children",
+         "pct_basic_econ", "stroller_rate", "dep_hour")
+
+IMPUTE_SQL = "WITH f AS (" + _F + ")\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS feature, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS fill_value FROM f" for c in _CONT]
+    + ["""SELECT 'is_international' AS feature,
+       (SELECT v FROM (SELECT CASE WHEN is_international THEN 1.0 ELSE 0.0 END AS v, count(*) AS c
+                       FROM f GROUP BY 1) ORDER BY c DESC, v ASC LIMIT 1) AS fill_value"""]
+)
+
+STANDARDIZE_SQL = "WITH f AS (" + _F + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, avg(CAST({c} AS DOUBLE)) AS center,
+       CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) > 0 THEN stddev_pop(CAST({c} AS DOUBLE)) ELSE 1.0 END AS scale FROM f"""
+    for c in _CONT
+)

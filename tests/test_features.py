@@ -75,6 +75,7 @@ EXPECTED_SQL = {
     "default_counts": FQ.DEFAULT_COUNTS_SQL, "safe_ratios": FQ.SAFE_RATIOS_SQL,
     "flight_day_features": FQ.FLIGHT_DAY_FEATURES_SQL, "tightest_turns_daily": FQ.TIGHTEST_TURNS_DAILY_SQL,
     "features_from_partial_inputs": FQ.PARTIAL_FEATURES_SQL,
+    "pad_columns": FQ.PAD_COLUMNS_SQL, "elect_day_column": FQ.ELECT_DAY_COLUMN_SQL,
     "input_quality_report": FQ.INPUT_QUALITY_REPORT_SQL, "late_created_bookings": FQ.LATE_CREATED_BOOKINGS_SQL, "resent_leg_versions": FQ.RESENT_LEG_VERSIONS_SQL,
 }
 

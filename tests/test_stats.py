@@ -14,7 +14,7 @@ EXPECTED_SQL = {
     "delay_means": ES.DELAY_MEANS_SQL, "tight_turn_count": ES.TIGHT_TURN_COUNT_SQL,
     "tight_turns_by_day": ES.TIGHT_TURNS_BY_DAY_SQL, "load_summary": ES.LOAD_SUMMARY_SQL,
     "load_correlation": ES.LOAD_CORRELATION_SQL, "delay_histogram": ES.DELAY_HISTOGRAM_SQL,
-    "model_inputs": ES.MODEL_INPUTS_SQL,
+    "model_inputs": ES.MODEL_INPUTS_SQL, "impute": ES.IMPUTE_SQL, "standardize": ES.STANDARDIZE_SQL,
 }
 
 
