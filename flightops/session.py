@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,26 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run's intermediate tables."""
     return f"{shared_dir(spark)}/flightops_scratch/{job}/{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate tables of one run, written to a folder of its own in shared storage.
+
+    A written table survives the loss of an executor and cuts the lineage.
+    ``drop`` removes a table that this object wrote once it is read no more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.written = spark, scratch_dir(spark, job), set()
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        if name in self.written:
+            raise ValueError(f"{name} is written already")
+        df.write.parquet(f"{self.folder}/{name}")
+        self.written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        self.written.remove(name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
