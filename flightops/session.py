@@ -39,6 +39,10 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/flightops_scratch/{job}/{uuid.uuid4().hex}"
 
 
+#: Removes the shuffle files of an execution when it ends, rather than when the driver collects its garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one run, written to a folder of its own in shared storage.
 
@@ -52,7 +56,12 @@ class Scratch:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         if name in self.written:
             raise ValueError(f"{name} is written already")
-        df.write.parquet(f"{self.folder}/{name}")
+        before = self.spark.conf.get(CLEAN_SHUFFLES)
+        self.spark.conf.set(CLEAN_SHUFFLES, "true")
+        try:
+            df.write.parquet(f"{self.folder}/{name}")
+        finally:
+            self.spark.conf.set(CLEAN_SHUFFLES, before)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
