@@ -2,9 +2,37 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 
+def roots(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``size`` rows held in memory the smallest row that ``pairs`` of row numbers lead to."""
+    root = np.arange(size)
+    while True:
+        before = root
+        root = root.copy()
+        for a, b in pairs:
+            low = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, low)
+            np.minimum.at(root, b, low)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
+def block_pairs(rows: DataFrame, group: list[str], node: str, block: int) -> DataFrame:
+    """``rows`` dealt out so that every two rows of a group meet in one task.
+
+    The rows of a group are split into blocks of about ``block`` rows. Each row is repeated
+    for every block that its own one meets. Adds ``mine``, and ``first`` and ``second``, the blocks that meet.
+    """
+    blocks = rows.groupBy(*group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = rows.join(blocks, group).withColumn("mine", F.pmod(F.xxhash64(node), "blocks").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("first", F.least("mine", "other")).withColumn("second", F.greatest("mine", "other")).drop("blocks", "other")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 

@@ -15,8 +15,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-#: Parts of an epoch's order. Only the part where a leaf's budget ends is ranked row by row.
-PARTS = 1 << 12
+#: An epoch's order is split into parts by so many leading bits. Only the part where a leaf's budget ends is ranked row by row.
+PART_BITS = 12
 #: Leaves whose budgets the driver works out.
 MOST_LEAVES = 100_000
 
@@ -88,7 +88,7 @@ def mixed(docs: DataFrame, levels: Sequence[Column], weights: Mapping[Path, floa
     plan = docs.sparkSession.createDataFrame(plan, "leaf array<string>, whole int, rest long")
 
     place = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.col("doc"))
-    part = F.pmod(F.shiftright("place", 20), F.lit(PARTS)).cast("int")
+    part = F.shiftright("place", 64 - PART_BITS).cast("int")
     last = (rows.join(F.broadcast(plan), "leaf").filter("rest > 0").withColumn("place", place(F.col("whole"))).withColumn("part", part))
     # How many tokens lie before each part: a small table of leaves by parts.
     before = Window.partitionBy("leaf").orderBy("part")

@@ -11,9 +11,9 @@ Two sets that link then share a shingle near their beginning:
   the first half of a set.
 
 Sets that share a key are candidates, and candidates are verified on whole texts.
-Only what connects documents is looked for: a set is compared with one partner
-first, and then with those it shares keys with in other components. Many near
-copies of a text thus cost as many comparisons as there are copies.
+Keys of a few sets give pairs to verify. Keys of many sets come from large families
+of near copies, whose members share many keys. The sets that such keys connect are
+compared in blocks instead, each two once, and a block returns one link a set.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flightops.llm.components import components
+from flightops.llm.components import block_pairs, components, roots
 from flightops.llm.words import BASE, mix, texts, utf8, word_hashes
 from flightops.session import Scratch
 
 WORDS = 5
 #: Shingles that a task counts at a time, frequent shingles sent to all tasks, and the fewest sets that make one frequent.
 WINDOW, MOST_FREQUENT, FREQUENT = 1 << 21, 1 << 20, 8
+#: The most sets of a key that are verified pair by pair, and the sets in a block of a family.
+FEW, BLOCK = 8, 1024
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -82,6 +85,32 @@ def index_keys(x: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([rare, mix(often[:-1] * np.uint64(BASE) + mix(often[1:]))])
 
 
+def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links within one block of a family, or between two: for each linked set the smallest one it leads to."""
+    rows = rows.sort_values("owner", ignore_index=True)
+    members = [*sets(pa.array(rows["text"], pa.string()))]
+    size = np.array([len(x) for x in members])
+    row = np.repeat(np.arange(len(members)), size)
+    _, column, n = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
+    # Shingles of one set alone can't be shared. The others are numbered anew.
+    row, column = row[n[column] > 1], (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    left = np.flatnonzero(rows["mine"] == rows["first"])
+    right = np.flatnonzero(rows["mine"] == rows["second"])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK):
+        a, b = np.searchsorted(column, [at, at + BLOCK])
+        has = np.zeros((len(members), BLOCK), np.float32)
+        has[row[a:b], column[a:b] - at] = 1
+        shared += has[left] @ has[right].T
+    both = size[left][:, None] + size[right]
+    i, j = np.nonzero(100 * shared >= 80 * (both - shared))
+    root = roots(len(rows), [(left[i], right[j])])
+    moved = np.flatnonzero(root != np.arange(len(rows)))
+    return pd.DataFrame({"a": rows["owner"].to_numpy()[moved], "b": rows["owner"].to_numpy()[root[moved]]})
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -160,10 +189,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     entries = scratch.keep(rows.filter("doc_id is not null").mapInArrow(index, "key long, owner long, size int"), "entries")
     # Keys of one set only are most of them. Copies and hot keys are merged in each task before the shuffle.
-    shared = (entries.groupBy("key").agg(F.min("owner").alias("lead"), F.max("owner").alias("other"))
-              .filter("lead != other").select("key", "lead"))
-    shared = scratch.keep(entries.join(shared, "key").select("key", "owner", "size", "lead").distinct(), "shared")
+    leads = scratch.keep(entries.groupBy("key").agg(F.min("owner").alias("lead"), F.max("owner").alias("other"))
+                         .filter("lead != other").select("key", "lead"), "leads")
+    shared = scratch.keep(entries.join(leads, "key").select("key", "owner", "size", "lead").distinct(), "shared")
     scratch.drop("entries")
+    scratch.drop("leads")
+    holders = shared.groupBy("key").agg(F.count("*").alias("holders"))
+    shared = shared.join(holders, "key")
 
     # Only texts of documents that stand for a set with a shared key are needed from here on.
     asked = shared.select("owner").distinct().join(classes, F.col("owner") == F.col("set_id")).select(F.col("doc").alias("doc_id"), "owner")
@@ -180,23 +212,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
         return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
-    # First each set meets the partner with which it shares most keys.
-    partners = (shared.filter("owner != lead").groupBy("owner", "lead").agg(F.count("*").alias("n"))
-                .groupBy("owner").agg(F.max_by("lead", F.struct("n", "lead")).alias("b")).withColumnRenamed("owner", "a"))
-    tried = scratch.keep(partners, "tried")
-    links = scratch.keep(verify(tried), "links")
-    merged = components(links)
-
-    # Then the sets that share a key but lie in different components meet each other.
-    placed = shared.join(merged.withColumnRenamed("node", "owner"), "owner", "left").withColumn("component", F.coalesce("component", "owner"))
-    open_ = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
-    placed = scratch.keep(placed.join(open_, "key").select("key", "owner", "size", "component"), "placed")
-    left, right = placed.alias("l"), placed.alias("r")
-    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component"))
+    few = shared.filter(F.col("holders") <= FEW).select("key", "owner", "size")
+    left, right = few.alias("l"), few.alias("r")
+    # Each of these steps is written on its own, so that their shuffles of texts don't lie on disk together.
+    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.owner") < F.col("r.owner"))
                        & (F.col("l.size") * 100 >= F.col("r.size") * 80) & (F.col("r.size") * 100 >= F.col("l.size") * 80))
              .select(F.col("l.owner").alias("a"), F.col("r.owner").alias("b")).distinct())
-    known = tried.select("a", "b").union(tried.select("b", "a"))
-    links = links.union(scratch.keep(verify(pairs.join(known, ["a", "b"], "left_anti")), "more_links"))
+
+    many = shared.filter(F.col("holders") > FEW)
+    families = components(many.select(F.col("owner").alias("a"), F.col("lead").alias("b")))
+    members = bodies.join(families.withColumnRenamed("node", "owner").withColumnRenamed("component", "family"), "owner")
+    met = block_pairs(members, ["family"], "owner", BLOCK).groupBy("family", "first", "second")
+    near = scratch.keep(verify(scratch.keep(pairs, "pairs")), "near")
+    links = near.union(scratch.keep(met.applyInPandas(compare, "a long, b long"), "near_in_families"))
+    scratch.drop("shared")
+    scratch.drop("bodies")
 
     # Components of sets are named by the smallest document in them.
     groups = classes.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flightops.llm.components import components
+from flightops.llm.components import block_pairs, components, roots
 from flightops.session import Scratch
 
 #: Vectors in a block, and pairs whose exact cosines are computed at a time.
@@ -88,25 +88,16 @@ def compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     x = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(-1, size)
     codes = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
     factors = rows["factor"].to_numpy(np.float32)
-    left = np.flatnonzero(rows["block"] == rows["first"])
-    right = left if (rows["first"] == rows["second"]).all() else np.flatnonzero(rows["block"] == rows["second"])
-    links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    pairs = []
+    left = np.flatnonzero(rows["mine"] == rows["first"])
+    right = left if rows["first"].iloc[0] == rows["second"].iloc[0] else np.flatnonzero(rows["mine"] == rows["second"])
+    links, pairs = np.zeros(len(rows), np.int64), []
     for a, b in linked_pairs(x[left], x[right], codes[right], factors[right], least):
         a, b = left[a], right[b]
         if right is left:
             a, b = a[a < b], b[a < b]
         links += np.bincount(a, minlength=len(rows)) + np.bincount(b, minlength=len(rows))
         pairs.append((a.astype(np.int32), b.astype(np.int32)))
-    while pairs:  # until no pair has two roots
-        before = root.copy()
-        for a, b in pairs:
-            low = np.minimum(root[a], root[b])
-            np.minimum.at(root, a, low)
-            np.minimum.at(root, b, low)
-        root = root[root]
-        if (root == before).all():
-            break
+    root = roots(len(rows), pairs)
     has = links > 0
     return pd.DataFrame({"vec_id": ids[has], "n": links[has], "root": ids[root[has]]})
 
@@ -124,11 +115,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, block: int = BLOCK) ->
     usable = vectors.filter("vec_id is not null and label is not null and embedding is not null")
     coded = scratch.keep(usable.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>"))
                          .distinct().mapInArrow(_coded, CODED), "coded")
-    blocks = coded.groupBy("label", "size").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = coded.join(blocks, ["label", "size"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    # Every two blocks of a label, and every block with itself, meet in one group of at most about two blocks.
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")).drop("blocks", "other")
+    met = block_pairs(coded, ["label", "size"], "vec_id", block)
     found = scratch.keep(met.groupBy("label", "size", "first", "second").applyInPandas(lambda rows: compare(rows, least), "vec_id long, n long, root long"), "found")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
