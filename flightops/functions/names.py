@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 
 def snake_case(name: str) -> str:
-    """Lower snake case of one header.
+    """The words of a header in lower case, joined by ``_``.
 
-    White space, ``+`` and ``/`` runs and every other non-alphanumeric character
-    become ``_``; ``_`` goes before each capital not at the start (``IATA`` gives
-    ``i_a_t_a``); runs of ``_`` collapse; the ends are trimmed; lower case.
+    A word is a run of ASCII letters and digits, and each capital begins a new
+    one, so ``depTime`` gives ``dep_time`` and ``IATA`` gives ``i_a_t_a``.
     """
-    s = re.sub(r"[\s+/]+", "_", name)
-    s = re.sub(r"[^0-9A-Za-z_]", "_", s)
-    s = re.sub(r"(?<!^)([A-Z])", r"_\1", s)
-    s = re.sub(r"_+", "_", s).strip("_")
-    return s.lower()
+    words = [""]
+    for c in name:
+        counts = c.isascii() and c.isalnum()
+        if c.isupper() or not counts:
+            words.append("")
+        if counts:
+            words[-1] += c.lower()
+    return "_".join(w for w in words if w)
 
 
 def normalize_names(names: list[str]) -> list[str]:

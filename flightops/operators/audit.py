@@ -1,7 +1,7 @@
 """Data-quality audit of a ranked table.
 
 Each check returns rows ``(check, subject, violations, passed)`` computed by
-aggregates, so nothing but counts reaches the driver. ``require_passed``
+aggregates, so nothing but counts reaches the driver. ``failures``
 turns a failed audit into an exception for jobs that must stop.
 """
 
@@ -121,8 +121,8 @@ def audit_summary(ranked: DataFrame, lo: float = 0.2, hi: float = 0.7, tolerance
                       (F.col("violations") == 0).alias("passed"))
 
 
-def require_passed(audit_rows: DataFrame) -> None:
-    """Raise ``AuditError`` listing the failed checks, if any."""
-    failed = audit_rows.where(~F.col("passed")).limit(20).collect()
-    if failed:
-        raise AuditError("audit failed: " + ", ".join(f"{r['check']}:{r['subject'] if 'subject' in r else ''}" for r in failed))
+def failures(audit_rows: DataFrame) -> str:
+    """All failed checks with the number of their failed subjects and their names; empty if all passed."""
+    failed = (audit_rows.where(~F.col("passed")).groupBy("check")
+              .agg(F.count("*").alias("n"), F.array_sort(F.collect_set("subject")).alias("subjects")).orderBy("check").collect())
+    return "; ".join(f"{r['check']}: {r['n']} ({', '.join(r['subjects'])})" for r in failed)

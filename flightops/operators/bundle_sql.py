@@ -39,7 +39,7 @@ WITH t AS (SELECT *, {_minutes(_T.format(c='crs_dep_time'))} AS m FROM ontime_hi
 SELECT mkt_unique_carrier,
        CAST(CASE WHEN m BETWEEN 0 AND 1440 THEN (m // 60) % 24 END AS INTEGER) AS sched_hour,
        CAST(count(*) AS BIGINT) AS departures,
-       CAST(count(*) FILTER (WHERE dep_time IS NULL) AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE dep_delay IS NULL AND NOT coalesce(regexp_matches(dep_time, '[0-9]'), false)) AS BIGINT) AS cancelled,
        avg(dep_delay) AS avg_dep_delay,
        avg(CASE WHEN dep_delay IS NOT NULL THEN CASE WHEN dep_delay >= 15 THEN 1.0 ELSE 0.0 END END) AS share_delayed_15
 FROM t

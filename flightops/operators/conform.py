@@ -133,6 +133,16 @@ def alias_report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame
     )
 
 
+def _elected_day(df: DataFrame) -> tuple[str | None, int]:
+    """The first candidate column with a usable day, and its number of usable rows."""
+    present = [c for c in S.DAY_CANDIDATES if c in df.columns]
+    if not present:
+        return None, 0
+    r = df.agg(*[F.count(day_key(F.col(c), df.schema[c].dataType)).alias(c) for c in present]).first()
+    chosen = next((c for c in present if r[c] > 0), None)
+    return chosen, int(r[chosen]) if chosen else 0
+
+
 def day_column_report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """Per fact table: the elected day column and the rows it gives a day (one aggregate each)."""
     rows = []
@@ -140,13 +150,7 @@ def day_column_report(spark: SparkSession, frames: dict[str, DataFrame]) -> Data
         df = frames.get(name)
         if df is None:
             continue
-        present = [c for c in S.DAY_CANDIDATES if c in df.columns]
-        if not present:
-            rows.append((name, None, 0))
-            continue
-        r = df.agg(*[F.count(day_key(F.col(c), df.schema[c].dataType)).alias(c) for c in present]).first()
-        chosen = next((c for c in present if r[c] > 0), None)
-        rows.append((name, chosen, int(r[chosen]) if chosen else 0))
+        rows.append((name, *_elected_day(df)))
     return spark.createDataFrame(rows, "table_name string, elected_column string, usable_rows bigint")
 
 
@@ -181,7 +185,7 @@ def bundle_report(frames: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- input quality
 
 def input_quality(frames: dict[str, DataFrame]) -> DataFrame:
-    """Per input table: rows, exact repeat rows, rows with a null designator or day, bad times.
+    """Per input table: rows, exact repeat rows, rows with a null designator or no usable day, bad times.
 
     One aggregate per table plus one distinct count for the repeats; the
     distinct pre-aggregates copies on each task, so many copies of one row
@@ -195,8 +199,9 @@ def input_quality(frames: dict[str, DataFrame]) -> DataFrame:
         cols = df.columns
         designator = [c for c in S.DESIGNATOR if c in cols]
         null_designator = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in designator], F.lit(False))
-        day_col = next((c for c in S.DAY_CANDIDATES if c in cols), None)
-        null_day = day_key(F.col(day_col), df.schema[day_col].dataType).isNull() if day_col else F.lit(False)
+        # Every table but the airport lookup needs days; without a day column no row has one.
+        day_col = _elected_day(df)[0] if name != "airport_codes" else None
+        null_day = day_key(F.col(day_col), df.schema[day_col].dataType).isNull() if day_col else F.lit(name != "airport_codes")
         if S.SCHEDULE_COLUMN in cols and isinstance(df.schema[S.SCHEDULE_COLUMN].dataType, T.StringType):
             bad_time = parse_time_text(F.col(S.SCHEDULE_COLUMN)).isNull()
         else:
@@ -204,7 +209,7 @@ def input_quality(frames: dict[str, DataFrame]) -> DataFrame:
         counts = df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(null_designator).alias("null_designator_rows"),
-            F.count_if(null_day if day_col else F.lit(False)).alias("null_day_rows"),
+            F.count_if(null_day).alias("null_day_rows"),
             F.count_if(bad_time).alias("unparseable_schedule_rows"),
         )
         distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))

@@ -99,7 +99,7 @@ def valid_flights(flights: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     def numeric(field: str, name: str) -> Column:
         c = resolve_alias(flights, "flight_legs", field)
-        return (F.col(c).cast("double") if c else F.lit(None).cast("double")).alias(name)
+        return (F.col(c).try_cast("double") if c else F.lit(None).cast("double")).alias(name)
 
     return (
         flights.select(

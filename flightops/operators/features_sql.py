@@ -281,7 +281,7 @@ INPUT_QUALITY_REPORT_SQL = " UNION ALL ".join([
         "CAST(0 AS BIGINT) AS null_day_rows",
         f"CAST(count_if({_time('scheduled_departure_datetime_local')} IS NULL) AS BIGINT) AS null_day_rows"),
     _quality("pnr_bookings", True, "scheduled_departure_date_local", False),
-    _quality("pnr_remarks", True, None, False),
+    _quality("pnr_remarks", True, None, False).replace("CAST(0 AS BIGINT) AS null_day_rows", "count(*) AS null_day_rows"),
     _quality("bag_tags", True, "scheduled_departure_date_local", False),
     _quality("airport_codes", False, None, False),
 ])

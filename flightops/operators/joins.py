@@ -41,4 +41,5 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_BYTE_LIMIT) -
     """
     from flightops.sources.tables import input_bytes
 
-    return F.broadcast(df) if input_bytes(df) <= limit_bytes else df
+    # A frame without files behind it has no known size.
+    return F.broadcast(df) if 0 < input_bytes(df) <= limit_bytes else df

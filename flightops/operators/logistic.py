@@ -186,7 +186,7 @@ def fit_logistic(
         betas = new
         if all(done.values()):
             return betas
-    return betas
+    raise FitError(f"no convergence within {max_iter} steps")
 
 
 def information_matrix(df: DataFrame, beta: np.ndarray, features: list[str], label: str) -> np.ndarray:

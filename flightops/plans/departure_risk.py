@@ -1,6 +1,6 @@
 """The whole departure-risk run and its check-only audit.
 
-``run_departure_risk`` reads the five raw tables, builds the feature table
+``run_departure_risk`` reads the raw tables, of which only the flights have to exist, builds the feature table
 once (checkpointed, since five consumers reuse it), computes the statistics,
 trains the calibrated model, scores, ranks and bands every departure, audits
 the ranked rows and only then writes its outputs, replacing earlier ones.
@@ -18,7 +18,7 @@ from flightops import schema as S
 from flightops.operators import features as FE
 from flightops.operators import model as M
 from flightops.operators import stats as ST
-from flightops.operators.audit import AuditError, audit, audit_summary
+from flightops.operators.audit import AuditError, audit, audit_summary, failures
 from flightops.operators.conform import schema_gap_report
 from flightops.operators.ranking import check_quantiles, score_and_rank
 from flightops.session import shared_dir
@@ -40,7 +40,7 @@ def importance_table(spark: SparkSession, model: M.CalibratedModel) -> DataFrame
 def run_departure_risk(spark: SparkSession, data_dir: str, out_dir: str, lo: float = 0.2, hi: float = 0.7,
                        seed: int = M.DEFAULT_SEED, tolerance: float = 0.05) -> RunResult:
     lo, hi = check_quantiles(lo, hi)
-    inputs = load_inputs(spark, data_dir)
+    inputs = load_inputs(spark, data_dir, required=("flight_legs",))
     gaps = schema_gap_report(spark, inputs.raw, inputs.absent)
     shared_dir(spark)
     features = FE.flight_day_features(inputs).checkpoint(eager=True)
@@ -51,9 +51,8 @@ def run_departure_risk(spark: SparkSession, data_dir: str, out_dir: str, lo: flo
     scored = model.score(features, keep=S.FEATURE_COLUMNS)
     ranked = score_and_rank(scored, "score_raw", lo, hi).checkpoint(eager=True)
     checks = audit(ranked, lo, hi, tolerance).cache()
-    failed = checks.where(~F.col("passed")).limit(20).collect()
-    if failed:
-        raise AuditError("audit failed, nothing written: " + ", ".join(f"{r['check']}/{r['subject']}" for r in failed))
+    if failed := failures(checks):
+        raise AuditError(f"audit failed, nothing written: {failed}")
     gaps.write.mode("overwrite").parquet(f"{out_dir}/schema_gaps")
     metrics.write.mode("overwrite").parquet(f"{out_dir}/eda_metrics")
     importance_table(spark, model).coalesce(1).orderBy(F.col("abs_coef").desc_nulls_last()) \

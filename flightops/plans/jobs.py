@@ -455,11 +455,11 @@ def temporal_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features and label of the on-time extract (roles and context are logged)."""
-    b = bundle.feature_bundle(read_raw(spark, data_dir, "ontime_history"))
-    LOG.info("context columns: %s", b.context_columns)
-    LOG.info("numeric columns: %s; categorical columns: %s", b.numeric_columns, b.categorical_columns)
-    return b.features
+    """Features and label of the on-time extract; its context table and column roles are written beside each other."""
+    table, out = read_raw(spark, data_dir, "ontime_history"), output_dir(spark, "feature_bundle", data_dir)
+    bundle.column_roles(table).write.mode("overwrite").parquet(f"{out}/roles")
+    bundle.context(table).write.mode("overwrite").parquet(f"{out}/context")
+    return bundle.labelled_features(table)
 
 
 def hub_on_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

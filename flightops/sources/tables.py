@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from flightops import schema as S
 from flightops.functions.names import normalize_names
-from flightops.functions.times import to_time
+from flightops.functions.times import day_key, to_time
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -96,7 +96,14 @@ def pad_columns(df: DataFrame, expected) -> tuple[DataFrame, list[str], list[str
 
 
 def conform_flights(df: DataFrame) -> DataFrame:
-    """Flight legs with the expected columns present and both time texts parsed."""
+    """Flight legs with the expected columns present and both time texts parsed.
+
+    Without a schedule column the departure day stands in for it.
+    """
+    stand_in = next((c for c in S.SCHEDULE_FALLBACKS if c in df.columns), None)
+    if S.SCHEDULE_COLUMN not in df.columns and stand_in:
+        kind = df.schema[stand_in].dataType
+        df = df.withColumn(S.SCHEDULE_COLUMN, F.coalesce(to_time(F.col(stand_in), kind), day_key(F.col(stand_in), kind).cast("timestamp_ntz")))
     df, _, _ = pad_columns(df, S.EXPECTED_FLIGHT_COLUMNS)
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.withColumns({

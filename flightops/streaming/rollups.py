@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightops import schema as S
 from flightops.operators import features as FE
-from flightops.sources.tables import conform, table_path
+from flightops.sources.tables import conform, normalize_headers, table_path
 from flightops.streaming.keyed_table import read_keyed_table, start_keyed_table
 
 PAX_VALUES = ["total_pax", "basic_economy_pax", "is_child_count", "lap_child_count", "stroller_users"]
@@ -22,11 +22,11 @@ BOARD_VALUES = ["departures", "avg_dep_delay_min", "high_delays", "tight_turns"]
 BOARD_SCHEMA = "flight_day date, departures bigint, avg_dep_delay_min double, high_delays bigint, tight_turns bigint"
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream (schema taken from the files present now)."""
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +58,12 @@ def delay_board_stream(flights: DataFrame) -> DataFrame:
 
 def run_passenger_rollup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Process the bookings available now, then return the maintained table."""
-    q = start_keyed_table(passenger_rollup_stream(stream_table(spark, data_dir, "pnr_bookings")),
+    # The day column is elected from the files that are there, as a stream can't be counted first.
+    present = conform(spark.read.parquet(table_path(data_dir, "pnr_bookings")), "pnr_bookings")
+    day = FE.elect_day_column(present)
+    bookings = normalize_headers(stream_table(spark, data_dir, "pnr_bookings"))
+    bookings = bookings.drop(*[c for c in S.DAY_CANDIDATES if c != day])
+    q = start_keyed_table(passenger_rollup_stream(bookings),
                           f"{out_dir}/table", f"{out_dir}/checkpoint")
     q.awaitTermination()
     return read_keyed_table(spark, f"{out_dir}/table", list(S.KEY), PAX_VALUES, PAX_SCHEMA)

@@ -77,3 +77,27 @@ def test_export_requires_columns(spark, ranked, tmp_path):
     with pytest.raises(ValueError):
         write_ranked_export(ranked.drop("daily_class"), str(tmp_path / "x"))
     assert not glob.glob(str(tmp_path / "x"))
+
+
+def test_export_keeps_texts_and_finds_columns_by_name(spark):
+    from flightops import schema as S
+
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/faithful-export"
+    texts = [" LHR", "", 'a"b, c', None]
+    row = {f.name: None for f in S.RANKED_SCHEMA}
+    ranked = spark.createDataFrame([tuple({**row, "company_id": t, "daily_rank": i}.values()) for i, t in enumerate(texts)], S.RANKED_SCHEMA)
+    write_ranked_export(ranked, path)
+    assert [r["company_id"] for r in read_ranked_export(spark, path).orderBy("daily_rank").collect()] == texts
+    ranked.drop("load_factor").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    back = read_ranked_export(spark, path)
+    assert "load_factor" not in back.columns and back.schema["daily_rank"].dataType == S.RANKED_SCHEMA["daily_rank"].dataType
+
+
+def test_departure_day_stands_in_for_a_missing_schedule(spark):
+    from flightops.operators.features import valid_flights
+    from flightops.sources.tables import conform
+
+    legs = spark.createDataFrame([("NVX", 1, "2026-03-05", "N/A"), ("NVX", 2, None, "180")],
+                                 "company_id string, flight_number long, scheduled_departure_date_local string, total_seats string")
+    rows = valid_flights(conform(legs, "flight_legs")).collect()
+    assert [(r["flight_number"], str(r["flight_day"]), r["total_seats"]) for r in rows] == [(1, "2026-03-05", None)]

@@ -28,13 +28,26 @@ def test_definition_diff(spark, odd_dir):
     assert rows["dep_hour"]["n_differ"] == 0
 
 
-def test_feature_bundle_roles(spark, small_dir):
-    from flightops.operators.bundle import feature_bundle
-
-    b = feature_bundle(spark.read.parquet(f"{small_dir}/ontime_history.parquet"))
-    assert b.target_column == "dep_delay"
-    assert b.categorical_columns == ["mkt_unique_carrier", "tail_num", "origin", "dest"]
-    assert b.numeric_columns == ["flight_num", "distance", "day_of_week", "month", "weekofyear", "is_weekend",
-                                 "hour_of_day", "crs_dep_time_minutes", "dep_time_minutes"]
-    assert b.context_columns == ["fl_date", "flight_num", "tail_num", "mkt_unique_carrier", "origin", "dest"]
-    assert b.features.columns[-1] == "target"
+def test_delay_table_columns_by_role(spark, small_dir):
+    from flightops.operators import bundle
+
+    table = spark.read.parquet(f"{small_dir}/ontime_history.parquet")
+    roles = {}
+    for r in bundle.column_roles(table).collect():
+        roles.setdefault(r["role"], []).append(r["column_name"])
+    assert roles == {
+        "target_source": ["dep_delay"],
+        "categorical": ["mkt_unique_carrier", "tail_num", "origin", "dest"],
+        "numeric": ["flight_num", "distance", "day_of_week", "month", "weekofyear", "is_weekend",
+                    "hour_of_day", "crs_dep_time_minutes", "dep_time_minutes"],
+        "context": ["fl_date", "flight_num", "tail_num", "mkt_unique_carrier", "origin", "dest"]}
+    assert bundle.context(table).columns == roles["context"]
+    assert bundle.labelled_features(table).columns[-1] == "target"
+
+
+def test_departed_rows_without_a_clock_time_are_not_cancelled(spark):
+    from flightops.operators.bundle import on_time_by_hour
+
+    rows = [("NVX", "0800", None, 12.0), ("NVX", "0800", None, None), ("NVX", "0800", "--", None), ("NVX", "0800", "", 3.0), ("NVX", "0800", "0815", None)]
+    got = on_time_by_hour(spark.createDataFrame(rows, "mkt_unique_carrier string, crs_dep_time string, dep_time string, dep_delay double")).first()
+    assert (got["departures"], got["cancelled"], got["avg_dep_delay"]) == (5, 2, 7.5)
