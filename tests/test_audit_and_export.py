@@ -1,6 +1,7 @@
 """Each audit check fails on a table corrupted for it; exports round-trip in order."""
 
 import glob
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def test_departure_day_stands_in_for_a_missing_schedule(spark):
     from flightops.operators.features import valid_flights
     from flightops.sources.tables import conform
 
-    legs = spark.createDataFrame([("NVX", 1, "2026-03-05", "N/A"), ("NVX", 2, None, "180")],
-                                 "company_id string, flight_number long, scheduled_departure_date_local string, total_seats string")
+    legs = spark.createDataFrame([("NVX", 1, date(2026, 3, 5), "N/A"), ("NVX", 2, None, "180")],
+                                 "company_id string, flight_number long, scheduled_departure_date_local date, total_seats string")
     rows = valid_flights(conform(legs, "flight_legs")).collect()
     assert [(r["flight_number"], str(r["flight_day"]), r["total_seats"]) for r in rows] == [(1, "2026-03-05", None)]
