@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from flightops.session import Scratch
+
 
 def roots(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """For each of ``size`` rows held in memory the smallest row that ``pairs`` of row numbers lead to."""
@@ -42,17 +46,19 @@ def components(links: DataFrame) -> DataFrame:
     the logarithm of the longest chain. Nodes with very many links are only ever
     aggregated and joined, never gathered.
     """
-    now = links.select("a", "b").filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    scratch = Scratch(links.sparkSession, "components")
+    now = scratch.keep(links.select("a", "b").filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "round-0")
     seen = None
-    while True:
+    for i in count(1):
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         # Each node of a star now has one smaller neighbour, unless it links two stars.
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a")
-        now = (smaller.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-               .union(smaller.select("a", F.col("least").alias("b"))).distinct().checkpoint())
+        now = scratch.keep(smaller.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                           .union(smaller.select("a", F.col("least").alias("b"))).distinct(), f"round-{i}")
+        scratch.drop(f"round-{i - 1}")
         # Two counts and a sum of hashes tell whether the round changed anything.
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
         if state == seen:

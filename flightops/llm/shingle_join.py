@@ -12,8 +12,8 @@ Two sets that link then share a shingle near their beginning:
 
 Sets that share a key are candidates, and candidates are verified on whole texts.
 Keys of a few sets give pairs to verify. Keys of many sets come from large families
-of near copies, whose members share many keys. The sets that such keys connect are
-compared in blocks instead, each two once, and a block returns one link a set.
+of near copies, whose members share many keys. There, all sets that share keys with
+one set are compared in blocks instead, and a block returns one link a set.
 """
 
 from __future__ import annotations
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     scratch.drop("entries")
     scratch.drop("leads")
     holders = shared.groupBy("key").agg(F.count("*").alias("holders"))
-    shared = shared.join(holders, "key")
+    held = scratch.keep(shared.join(holders, "key"), "held")
 
     # Only texts of documents that stand for a set with a shared key are needed from here on.
     asked = shared.select("owner").distinct().join(classes, F.col("owner") == F.col("set_id")).select(F.col("doc").alias("doc_id"), "owner")
@@ -212,21 +212,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
         return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
-    few = shared.filter(F.col("holders") <= FEW).select("key", "owner", "size")
+    few = held.filter(F.col("holders") <= FEW).select("key", "owner", "size")
     left, right = few.alias("l"), few.alias("r")
     # Each of these steps is written on its own, so that their shuffles of texts don't lie on disk together.
     pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.owner") < F.col("r.owner"))
                        & (F.col("l.size") * 100 >= F.col("r.size") * 80) & (F.col("r.size") * 100 >= F.col("l.size") * 80))
              .select(F.col("l.owner").alias("a"), F.col("r.owner").alias("b")).distinct())
 
-    many = shared.filter(F.col("holders") > FEW)
-    families = components(many.select(F.col("owner").alias("a"), F.col("lead").alias("b")))
-    members = bodies.join(families.withColumnRenamed("node", "owner").withColumnRenamed("component", "family"), "owner")
-    met = block_pairs(members, ["family"], "owner", BLOCK).groupBy("family", "first", "second")
+    # Two sets that share a key are both with the key's lead. A set of a family has few different leads.
+    many = held.filter(F.col("holders") > FEW).select("owner", "lead").distinct()
+    met = block_pairs(many, ["lead"], "owner", BLOCK).join(bodies, "owner").groupBy("lead", "first", "second")
     near = scratch.keep(verify(scratch.keep(pairs, "pairs")), "near")
     links = near.union(scratch.keep(met.applyInPandas(compare, "a long, b long"), "near_in_families"))
     scratch.drop("shared")
     scratch.drop("bodies")
+    scratch.drop("held")
 
     # Components of sets are named by the smallest document in them.
     groups = classes.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
