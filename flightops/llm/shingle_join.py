@@ -36,22 +36,34 @@ WINDOW, MOST_FREQUENT, FREQUENT = 1 << 21, 1 << 20, 8
 FEW, BLOCK = 8, 1024
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """The distinct shingles of one text in ascending order of their hashes."""
-    size = min(len(words), WORDS)
-    if not size:
-        return np.zeros(0, np.uint64)
-    out = np.full(len(words) - size + 1, size, np.uint64)
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words."""
+    out = np.full(max(len(words) - size + 1, 0), size, np.uint64)
     for i in range(size):
-        out = out * np.uint64(BASE) + words[i : i + len(out)]
-    return np.unique(mix(out))
+        out *= np.uint64(BASE)
+        out += words[i : i + len(out)]
+    return mix(out)
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    x = np.sort(x)
+    new = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=new[1:])
+    return x[new]
 
 
 def sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text in ascending order of their hashes."""
     for a, b in texts(column):
         words, counts = word_hashes(*utf8(column.slice(a, b - a)))
-        for i in range(b - a):
-            yield shingles(words[counts[i] : counts[i + 1]])
+        # Runs across the end of a text are hashed too, but belong to none.
+        runs = shingle_hashes(words, WORDS)
+        for first, last in zip(counts[:-1].tolist(), counts[1:].tolist()):
+            if last - first >= WORDS:
+                yield distinct(runs[first : last - WORDS + 1])
+            else:
+                yield shingle_hashes(words[first:last], last - first) if last > first else np.zeros(0, np.uint64)
 
 
 def set_id(x: np.ndarray) -> int:
@@ -72,13 +84,15 @@ def linked(x: np.ndarray, y: np.ndarray) -> bool:
 def index_keys(x: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The keys under which a set is indexed; sets that link, and are not equal, share at least one."""
     first = len(x) // 5 + 1
-    often = np.zeros(len(x), bool)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, x), len(frequent) - 1)
-        often = frequent[at] == x
-    rare = x[~often]
-    if len(rare) >= first:
-        return rare[:first]
+    # Most sets have enough rare shingles near their beginning.
+    for part in (x[: 2 * first], x):
+        often = np.zeros(len(part), bool)
+        if len(frequent):
+            at = np.minimum(np.searchsorted(frequent, part), len(frequent) - 1)
+            often = frequent[at] == part
+        rare = part[~often]
+        if len(rare) >= first:
+            return rare[:first]
     # The sets differ in at most n/4 shingles, of which the rare ones of this set are some.
     pairs = 2 * (len(x) // 4 - len(rare)) + 1
     often = x[often][: pairs + 1]
@@ -91,11 +105,14 @@ def compare(rows: pd.DataFrame) -> pd.DataFrame:
     members = [*sets(pa.array(rows["text"], pa.string()))]
     size = np.array([len(x) for x in members])
     row = np.repeat(np.arange(len(members)), size)
-    _, column, n = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
-    # Shingles of one set alone can't be shared. The others are numbered anew.
-    row, column = row[n[column] > 1], (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    held = np.concatenate(members)
+    order = np.argsort(held)
+    row, held = row[order], held[order]
+    # Shingles of one set alone can't be shared. The others are numbered in order.
+    same = held[1:] == held[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    column = np.cumsum(shared & ~np.append(False, same))[shared] - 1
+    row = row[shared]
     left = np.flatnonzero(rows["mine"] == rows["first"])
     right = np.flatnonzero(rows["mine"] == rows["second"])
     shared = np.zeros((len(left), len(right)), np.float32)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time, and the length from which a word is hashed on its own.
-SLICE, LONG = 1 << 18, 1 << 12
+SLICE, LONG = 1 << 16, 1 << 12
 BASE = 0x9E3779B97F4A7C15
 
 
