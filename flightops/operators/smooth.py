@@ -54,19 +54,26 @@ def lowess_grid(pairs: DataFrame, x: str, y: str, frac: float = 0.2, iterations:
     h = np.zeros(points)
     for r in bw_rows:
         h[r["g"]] = r["h"]
-    h = np.maximum(h, 1e-12)
+    # Slightly wider, so that the k-th neighbour counts too: all nearest rows may lie at one distance.
+    h = h * (1 + 1e-4) + 1e-12
+    # No row reaches grid points farther off than the greatest bandwidth.
+    near = F.sequence(F.lit(0), F.lit(points - 1))
+    if step > 0:
+        at, reach = (F.col("x") - F.lit(lo)) / F.lit(step), F.lit(float(h.max()) / step)
+        near = F.sequence(F.greatest(F.floor(at - reach), F.lit(0)).cast("int"), F.least(F.ceil(at + reach), F.lit(points - 1)).cast("int"))
     harr = F.element_at(F.array(*[F.lit(float(v)) for v in h]), g + 1)
     robust = F.lit(1.0)
     fit = np.zeros(points)
     for it in range(iterations + 1):
         d = F.abs(F.col("x") - xg) / harr
         w = F.when(d < 1, robust * F.pow(F.lit(1.0) - F.pow(d, 3), 3)).otherwise(F.lit(0.0))
-        sums = data.withColumn("r", robust).select("x", "y", "r", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("g")) \
+        sums = data.withColumn("r", robust).select("x", "y", "r", F.explode(near).alias("g")) \
             .withColumn("w", w).where(F.col("w") > 0).groupBy("g").agg(
                 F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"),
                 F.sum(F.col("w") * F.col("y")).alias("sy"), F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"),
                 F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
             ).collect()
+        # A point whose rows are all outliers keeps the fit of the pass before.
         for r in sums:
             sw, sx, sy, sxx, sxy = r["sw"], r["sx"], r["sy"], r["sxx"], r["sxy"]
             mx, my = sx / sw, sy / sw

@@ -8,6 +8,7 @@ import pytest
 from frames import assert_same_rows, duck
 from flightops.operators import stats as ST
 from flightops.operators import stats_sql as ES
+from flightops.operators.smooth import load_delay_smooth
 from flightops.plans import jobs
 
 EXPECTED_SQL = {
@@ -60,18 +61,39 @@ def test_histogram_laws(spark, odd_dir):
     assert len(h) == 40 and sum(r["flights"] for r in h) == feats.where("dep_delay_min IS NOT NULL").count()
 
 
+def lowess(x, y, frac=0.2, iterations=3):
+    """Textbook LOWESS, fitted at every point."""
+    k, robust = int(np.ceil(frac * len(x))), np.ones(len(x))
+    for _ in range(iterations + 1):
+        fit = np.empty(len(x))
+        for i, at in enumerate(x):
+            d = np.abs(x - at)
+            w = robust * (1 - np.minimum(d / np.sort(d)[k - 1], 1) ** 3) ** 3
+            fit[i] = np.polyval(np.polyfit(x, y, 1, w=np.sqrt(w)), at)
+        u = (y - fit) / (6 * np.median(np.abs(y - fit)))
+        robust = np.where(np.abs(u) < 1, (1 - u**2) ** 2, 0)
+    return fit
+
+
 def test_lowess_follows_brute_force(spark):
     rng = np.random.default_rng(11)
     x = np.sort(rng.random(300))
-    y = 10 * x + rng.normal(size=300)
+    y = 10 * np.sin(4 * x) + rng.normal(size=300)
+    y[::25] += 40
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "load_factor double, dep_delay_min double")
-    from flightops.operators.smooth import load_delay_smooth
-
     got = load_delay_smooth(df).toPandas()
-    assert len(got) == 100 and got["dep_delay_fit"].to_numpy() == pytest.approx(10 * got["load_factor"].to_numpy(), abs=1.0)
+    assert len(got) == 100
+    assert got["dep_delay_fit"].to_numpy() == pytest.approx(np.interp(got["load_factor"], x, lowess(x, y)), abs=0.1)
     assert load_delay_smooth(df.limit(10)).count() == 0
 
 
+@pytest.mark.parametrize("loads", [[0.5, 0.9], [0.7], [0.1, 0.2, 0.9]])
+def test_lowess_of_a_constant_delay_is_constant(spark, loads):
+    df = spark.createDataFrame([(load, 30.0) for load in loads for _ in range(20)], "load_factor double, dep_delay_min double")
+    got = load_delay_smooth(df).toPandas()
+    assert got["dep_delay_fit"].to_numpy() == pytest.approx(np.full(100, 30.0))
+
+
 def test_eda_metrics_agree_with_parts(spark, small_dir):
     feats = jobs.flight_day_features(spark, small_dir)
     m = ST.eda_metrics(feats).first()
