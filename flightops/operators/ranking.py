@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from flightops import schema as S
 from flightops.operators.joins import null_safe_join
@@ -25,6 +26,16 @@ def check_quantiles(lo: float, hi: float) -> tuple[float, float]:
     return lo, hi
 
 
+def join_daily(df: DataFrame, daily: DataFrame, day: str) -> DataFrame:
+    """Add columns of a table with one row per value of ``day``.
+
+    Calendar days number at most 366 a year, so a table of them is broadcast and the rows of a
+    busy day stay where they are. Other types of key have no such bound.
+    """
+    small = isinstance(df.schema[day].dataType, DateType)
+    return null_safe_join(df, F.broadcast(daily) if small else daily, [day])
+
+
 def with_daily_zscore(df: DataFrame, score: str = "score_raw", day: str = "dep_date",
                       ddof: int = 1, name: str = "score_z") -> DataFrame:
     """(score - day mean) / day standard deviation; 0 for one-row or constant days."""
@@ -36,7 +47,7 @@ def with_daily_zscore(df: DataFrame, score: str = "score_raw", day: str = "dep_d
     z = F.when(
         (F.col("__min") == F.col("__max")) | F.col("__sd").isNull() | (F.col("__sd") == 0), F.lit(0.0)
     ).otherwise((F.col(score) - F.col("__mean")) / F.col("__sd"))
-    return null_safe_join(df, stats, [day]).withColumn(name, z).drop("__mean", "__sd", "__min", "__max")
+    return join_daily(df, stats, day).withColumn(name, z).drop("__mean", "__sd", "__min", "__max")
 
 
 # After the documented keys, the remaining ranked-table columns break ties so
@@ -114,7 +125,7 @@ def with_bands(df: DataFrame, score: str = "score_raw", lo: float = 0.2, hi: flo
         row = cuts.first()
         q_lo, q_hi = F.lit(row["q_lo"]).cast("double"), F.lit(row["q_hi"]).cast("double")
         return df.withColumn(name, _band(F.col(score), q_lo, q_hi, difficult))
-    joined = null_safe_join(df, cuts, [by])
+    joined = join_daily(df, cuts, by)
     return joined.withColumn(name, _band(F.col(score), F.col("q_lo"), F.col("q_hi"), difficult)).drop("q_lo", "q_hi")
 
 

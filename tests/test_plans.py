@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from flightops import schema as S
 from flightops.operators import features as FE
 from flightops.operators import model as M
-from flightops.operators.ranking import score_and_rank
+from flightops.operators.ranking import score_and_rank, with_bands, with_daily_zscore
 from flightops.plans import jobs
 
 
@@ -35,3 +35,17 @@ def test_spread_scans_keep_column_pruning(spark):
 
     plan = executed(jobs.flight_day_features(spark, f"{DATA_ROOT}/sf0.1"))
     assert "bag_tag_unique_number" not in plan and "record_locator" not in plan
+
+
+def test_rows_of_a_day_stay_where_they_are(spark):
+    # Made-up scores.
+    df = spark.range(100).selectExpr("date_add(date'2026-01-01', int(id % 3)) dep_date", "id / 100 score_raw")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for out in (with_daily_zscore(df), with_bands(df, by="dep_date")):
+            plan = executed(out)
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+            assert out.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
