@@ -99,7 +99,11 @@ def valid_flights(flights: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     def numeric(field: str, name: str) -> Column:
         c = resolve_alias(flights, "flight_legs", field)
-        return (F.col(c).try_cast("double") if c else F.lit(None).cast("double")).alias(name)
+        if c is None:
+            return F.lit(None).cast("double").alias(name)
+        # A text column may hold anything; it is read as any other loose measure.
+        text = isinstance(_dtype(flights, c), T.StringType)
+        return (indicator(F.col(c), _dtype(flights, c)) if text else F.col(c).cast("double")).alias(name)
 
     return (
         flights.select(

@@ -20,11 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Up to this many input partitions, the per-task partial sums (at most
-# ``2 + d + d*d`` numbers per model and task) are combined on the driver.
-DIRECT_PARTIALS_LIMIT = 64
-
-
 # Rows per task for the iterative fits: enough to amortise a task's fixed
 # cost, few enough that NumPy works on a modest block.
 ROWS_PER_FIT_TASK = 500_000
@@ -67,6 +62,22 @@ def margin(betas: dict[int, np.ndarray], features: list[str], group: str | None
     return F.expr(margin_sql(betas, features, group))
 
 
+def row_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Loss, weight, gradient and Hessian of one model over a block of rows, one after the other."""
+    eta = x @ beta
+    p = 1.0 / (1.0 + np.exp(-eta))
+    loss = np.sum(w * (np.maximum(eta, 0.0) + np.log1p(np.exp(-np.abs(eta))) - y * eta))
+    return np.r_[loss, np.sum(w), x.T @ (w * (p - y)), ((x * (w * p * (1.0 - p))[:, None]).T @ x).ravel()]
+
+
+def added_up(parts: DataFrame, d: int) -> dict[int, tuple]:
+    """(loss, gradient, Hessian, weight) of each model from rows (model, term, value) of all tasks."""
+    raw: dict[int, np.ndarray] = {}
+    for r in parts.groupBy("model", "term").agg(F.sum("value").alias("value")).collect():
+        raw.setdefault(r["model"], np.zeros(2 + d + d * d))[r["term"]] = r["value"]
+    return {k: (a[0], a[2:2 + d], a[2 + d:].reshape(d, d), a[1]) for k, a in raw.items() if a[1] != 0.0}
+
+
 def _partition_sums(betas, features, label, weight, group, others, d):
     """Per-partition loss, gradient and Hessian terms, as long rows (model, term, value)."""
     import pandas as pd
@@ -87,22 +98,14 @@ def _partition_sums(betas, features, label, weight, group, others, d):
                 m = (g != k) if others else (g == k)
                 if not m.any():
                     continue
-                xk, yk, wk = x[m], y[m], w[m]
-                eta = xk @ coef[k]
-                p = 1.0 / (1.0 + np.exp(-eta))
-                a = acc[k]
-                a[0] += np.sum(wk * (np.maximum(eta, 0.0) + np.log1p(np.exp(-np.abs(eta))) - yk * eta))
-                a[1] += np.sum(wk)
-                a[2:2 + d] += xk.T @ (wk * (p - yk))
-                a[2 + d:] += ((xk * (wk * p * (1.0 - p))[:, None]).T @ xk).ravel()
+                acc[k] += row_sums(x[m], y[m], w[m], coef[k])
         rows = [(int(k), i, float(v)) for k in keys for i, v in enumerate(acc[k]) if v != 0.0]
         yield pd.DataFrame(rows, columns=["model", "term", "value"])
 
     return run
 
 
-def _step_sums(df: DataFrame, betas, features, label, weight, group, others: bool = False,
-               direct: bool = False):
+def _step_sums(df: DataFrame, betas, features, label, weight, group, others: bool = False):
     """Loss, gradient and Hessian of every model at ``betas``.
 
     Each task reduces its rows with NumPy to a few numbers per model; one
@@ -114,20 +117,7 @@ def _step_sums(df: DataFrame, betas, features, label, weight, group, others: boo
     fn = _partition_sums(betas, features, label, weight, group, others, d)
     source = df.select(*cols)
     parts = source.mapInPandas(fn, "model int, term int, value double")
-    if direct:
-        # Few tasks: their partial sums are few enough to add up on the driver.
-        totals = parts.collect()
-    else:
-        totals = parts.groupBy("model", "term").agg(F.sum("value").alias("value")).collect()
-    raw = {k: np.zeros(2 + d + d * d) for k in betas}
-    for r in totals:
-        raw[r["model"]][r["term"]] += r["value"]
-    out = {}
-    for k, a in raw.items():
-        if a[1] == 0.0:
-            continue
-        out[k] = (a[0], a[2:2 + d].copy(), a[2 + d:].reshape(d, d).copy(), a[1])
-    return out
+    return added_up(parts, d)
 
 
 def fit_logistic(
@@ -154,42 +144,42 @@ def fit_logistic(
     lam[1:] = penalty if np.ndim(penalty) else float(penalty)
     keys = groups if group else [0]
     betas = {g: (np.asarray(start[g], dtype=float) if start else np.zeros(d)) for g in keys}
-    prev = {g: None for g in keys}
-    done = {g: False for g in keys}
-    direct = df.rdd.getNumPartitions() <= DIRECT_PARTIALS_LIMIT
+    return newton(lambda now: _step_sums(df, now, features, label, weight, group, others), betas, lam, max_iter, tol)
+
+
+def newton(sums, betas: dict[int, np.ndarray], lam: np.ndarray, max_iter: int = 100, tol: float = 1e-7) -> dict[int, np.ndarray]:
+    """Take Newton steps with all models at once until each has converged.
+
+    ``sums`` gives loss, gradient, Hessian and weight of each model at the coefficients it is handed.
+    """
+    done: dict[int, np.ndarray] = {}
+    prev: dict[int, tuple] = {}
     for _ in range(max_iter):
-        sums = _step_sums(df, betas, features, label, weight, group, others, direct)
-        if not sums:
-            raise FitError("no training rows")
+        found = sums(betas)
+        if missing := betas.keys() - found.keys():
+            raise FitError(f"no training rows for models {sorted(missing)[:10]}")
         new = {}
-        for g in keys:
-            if g not in sums:
-                raise FitError(f"no training rows for model {g}")
-            loss, grad, hess, _w = sums[g]
-            b = betas[g]
+        for g, b in betas.items():
+            loss, grad, hess, _w = found[g]
             loss = loss + 0.5 * float(np.sum(lam * b * b))
-            if done[g]:
-                new[g] = b
-                continue
-            if prev[g] is not None and loss > prev[g][0] + 1e-12 * max(1.0, abs(prev[g][0])):
+            if g in prev and loss > prev[g][0] + 1e-12 * max(1.0, abs(prev[g][0])):
                 new[g] = 0.5 * (b + prev[g][1])  # overshoot: step back halfway, re-evaluate
                 continue
-            grad = grad + lam * b
-            hess = hess + np.diag(lam)
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            new[g] = b - step
+            step = np.linalg.lstsq(hess + np.diag(lam), grad + lam * b, rcond=None)[0]
             prev[g] = (loss, b)
             # Newton converges quadratically: once a step is below tol, the
             # point after it is accurate to about tol**2.
             if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(b))):
-                done[g] = True
+                done[g] = b - step
+            else:
+                new[g] = b - step
         betas = new
-        if all(done.values()):
-            return betas
+        if not betas:
+            return done
     raise FitError(f"no convergence within {max_iter} steps")
 
 
 def information_matrix(df: DataFrame, beta: np.ndarray, features: list[str], label: str) -> np.ndarray:
     """``sum p(1-p) x x'`` at ``beta`` (no penalty term)."""
-    sums = _step_sums(df, {0: beta}, features, label, None, None, direct=False)
+    sums = _step_sums(df, {0: beta}, features, label, None, None)
     return sums[0][2]

@@ -88,14 +88,14 @@ def fit_preprocessing(inputs: DataFrame, approx: bool = False) -> Preprocessing:
         med = r[f"med_{c}"]
         fills[c] = float(med) if med is not None else None
         n1, m1, v1 = r[f"n_{c}"], r[f"m_{c}"], r[f"v_{c}"]
-        scales[c] = _pooled_scale(n, n1, m1, v1, fills[c])
+        scales[c] = pooled_scale(n, n1, m1, v1, fills[c])
     for c in S.BINARY_FEATURES:
         v = r[f"mode_{c}"]
         fills[c] = float(v) if v is not None else None
     return Preprocessing(fills, scales, {1: r["__pos"], 0: r["__neg"]}, n)
 
 
-def _pooled_scale(n, n1, m1, v1, fill):
+def pooled_scale(n, n1, m1, v1, fill):
     if n == 0 or n1 == 0:
         return (float(fill) if fill is not None else 0.0, 1.0)
     n0 = n - n1
@@ -115,7 +115,7 @@ def _fit_preprocessing_large(inputs: DataFrame) -> Preprocessing:
     for c in S.CONTINUOUS_FEATURES:
         q = exact_quantiles(inputs, c, [0.5]).first()
         fills[c] = float(q["q0"]) if q and q["q0"] is not None else None
-        scales[c] = _pooled_scale(n, base[f"n_{c}"], base[f"m_{c}"], base[f"v_{c}"], fills[c])
+        scales[c] = pooled_scale(n, base[f"n_{c}"], base[f"m_{c}"], base[f"v_{c}"], fills[c])
     for c in S.BINARY_FEATURES:
         v = base[f"mode_{c}"]
         fills[c] = float(v) if v is not None else None

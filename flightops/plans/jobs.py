@@ -16,7 +16,7 @@ from flightops.functions.clock import clock_minutes as clock_minutes_of
 from flightops.functions.indicator import indicator
 from flightops.functions.times import day_key as day_of_column
 from flightops.functions.times import to_time
-from flightops.operators import bundle, conform, model, smooth, stats
+from flightops.operators import bundle, conform, forecast, model, requests, smooth, stats
 from flightops.operators import features as FE
 from flightops.operators import sql_features as Q
 from flightops.operators.order_stats import with_global_position
@@ -136,6 +136,18 @@ def remark_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.remark_rollup(inp.remarks, inp.bookings)
 
 
+def ssr_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Special service requests per flight-day and standard code."""
+    inp = _inputs(spark, data_dir, "pnr_remarks", "pnr_bookings")
+    return requests.code_mix(inp.remarks, inp.bookings, read_raw(spark, data_dir, "ssr_codes"))
+
+
+def assistance_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings of each departure that asked for special services, with what they asked for."""
+    inp = _inputs(spark, data_dir, "pnr_remarks", "pnr_bookings")
+    return requests.assistance_manifest(inp.remarks, inp.bookings, read_raw(spark, data_dir, "ssr_codes"))
+
+
 def airport_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One airport row per station code, the first in file order, with its flag."""
     return FE.airport_flags(_inputs(spark, data_dir, "airport_codes").airports)
@@ -335,6 +347,32 @@ def model_save_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloaded.score(_features(spark, data_dir), keep=("company_id", "flight_number", "dep_date"))
 
 
+# ---------------------------------------------------------------- day-ahead forecasts
+
+def _forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feature table, and those of its rows that have a forecast; both stored."""
+    feats = materialized_features(spark, data_dir)
+    return feats, forecast.day_ahead_scores(feats).checkpoint(eager=True)
+
+
+def next_day_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's briefing, from forecasts made before it began; written in order of date and rank."""
+    path = output_dir(spark, "next_day_triage", data_dir)
+    briefing = forecast.triage(_forecasts(spark, data_dir)[1])
+    briefing.orderBy("dep_date", "daily_rank").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def difficult_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes with the number and share of their departures that the briefings call Difficult."""
+    return forecast.difficult_routes(forecast.triage(_forecasts(spark, data_dir)[1]))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and calibration of the day-ahead forecasts per departure date."""
+    return forecast.backtest(*_forecasts(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the whole run
 
 def departure_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:

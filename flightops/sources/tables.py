@@ -1,6 +1,6 @@
 """Reading the run's input tables.
 
-Each input is one Parquet dataset named after its table inside a data folder.
+Each input is one Parquet dataset, or a headed CSV, named after its table inside a data folder.
 Loading conforms it on the way in: headers are normalised, absent expected key
 columns are added as typed nulls, NaN becomes null, and the flight schedule
 and actual times are parsed. Nothing is read until an action runs.
@@ -61,13 +61,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The table as stored (spread over the cores), or None when the folder has no such table."""
-    try:
-        return spread(spark.read.parquet(table_path(data_dir, name)))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    """The table as stored (spread over the cores), or None when the folder has no such table.
+
+    Without a Parquet dataset, a headed CSV of that name is read, its column types decided by vote.
+    """
+    from flightops.sources.csv import csv_scan
+
+    readers = ((table_path(data_dir, name), spark.read.parquet), (f"{data_dir.rstrip('/')}/{name}.csv", lambda path: csv_scan(spark, path)))
+    for path, read in readers:
+        try:
+            return spread(read(path))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+    return None
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

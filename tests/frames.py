@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("flight_legs", "pnr_bookings", "pnr_remarks", "bag_tags", "airport_codes", "ontime_history")
+TABLES = ("flight_legs", "pnr_bookings", "pnr_remarks", "bag_tags", "airport_codes", "ssr_codes", "ontime_history")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
