@@ -29,6 +29,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits) + 0.0
+    if getattr(v, "ndim", 0):
+        return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     if isinstance(v, pd.Timestamp):

@@ -61,3 +61,19 @@ def test_missing_table_fails_and_partial_reports(spark, tmp_path, small_dir):
         load_inputs(spark, str(tmp_path))
     gaps = jobs.schema_gap_report(spark, str(tmp_path)).collect()
     assert [r["table_name"] for r in gaps if r["missing_column"] is None] == sorted(S.INPUT_TABLES[1:])
+
+
+def test_folder_of_csv_exports_gives_the_same_features(spark, small_dir, tmp_path):
+    from flightops.operators.features import flight_day_features
+    from flightops.sources.tables import load_inputs
+
+    tables = ("flight_legs", "pnr_bookings", "bag_tags")
+    for name in tables:
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "flight_legs":
+            rows = rows.selectExpr("* except (total_seats)", "coalesce(string(total_seats), 'N/A') as total_seats")
+        rows.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{tmp_path}/{name}.csv")
+    got = flight_day_features(load_inputs(spark, str(tmp_path), required=("flight_legs",)))
+    want = flight_day_features(load_inputs(spark, small_dir, tables=tables, required=tables))
+    columns = [c for c in want.columns if c != "total_seats"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
