@@ -109,12 +109,6 @@ def type_vote_report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataF
 
 # ---------------------------------------------------------------- schema reports
 
-def pad_report(df: DataFrame, expected=S.EXPECTED_KEYS) -> tuple[list[str], list[str]]:
-    present = [n for n, _ in expected if n in df.columns]
-    missing = [n for n, _ in expected if n not in df.columns]
-    return present, missing
-
-
 def alias_report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """Per logical field: the first candidate column present, or the default."""
     rows = []

@@ -381,15 +381,6 @@ def flight_day_features(inputs: Inputs, carry: tuple[str, ...] = ()) -> DataFram
     return with_ratios(with_default_counts(joined_flights(inputs, carry))).select(*carry, *S.FEATURE_COLUMNS)
 
 
-def ordered_features(features: DataFrame) -> DataFrame:
-    """The feature table in its delivered order: carrier, day, flight number."""
-    return features.orderBy(
-        F.col("company_id").asc_nulls_last(),
-        F.col("dep_date").asc_nulls_last(),
-        F.col("flight_number").asc_nulls_last(),
-    )
-
-
 # ---------------------------------------------------------------- standalone rollups
 
 def passenger_rollup(bookings: DataFrame) -> DataFrame:

@@ -122,30 +122,10 @@ def _fit_preprocessing_large(inputs: DataFrame) -> Preprocessing:
     return Preprocessing(fills, scales, {1: base["__pos"], 0: base["__neg"]}, n)
 
 
-def impute_values(inputs: DataFrame, approx: bool = False) -> dict[str, float]:
-    """Median of each continuous feature (exact, or approximate) and mode of the binary one."""
-    return fit_preprocessing(inputs, approx).fills
-
-
 def apply_impute(df: DataFrame, fills: dict[str, float]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast("double")) for c, v in fills.items()})
 
 
-def scaling(imputed: DataFrame) -> dict[str, tuple[float, float]]:
-    """(center, scale) per continuous feature: mean and population sd (1 when sd is 0)."""
-    aggs = []
-    for c in S.CONTINUOUS_FEATURES:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    row = imputed.agg(*aggs).first()
-    out = {}
-    for c in S.CONTINUOUS_FEATURES:
-        m, s = row[f"m_{c}"], row[f"s_{c}"]
-        m = float(m) if m is not None else 0.0
-        s = float(s) if s is not None and s > 0 else 1.0
-        out[c] = (m, s)
-    return out
-
-
 def apply_scaling(df: DataFrame, scales: dict[str, tuple[float, float]]) -> DataFrame:
     return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in scales.items()})
 
