@@ -83,7 +83,25 @@ def exact_copies(docs: DataFrame, capacity: int = 100_000, hash_bits: int = 64)
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
+def without_marked(docs: DataFrame, code: Column, marked: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``marked`` (doc_id, code, kept) names, but for one row of each that is kept.
+
+    ``code`` is computed from a row of ``docs`` and tells apart texts that share a doc_id, or have none.
+    """
+    scratch = Scratch(docs.sparkSession, "marked_rows")
+    marked = scratch.keep(marked.select(F.col("doc_id").alias("marked_id"), F.col("code").alias("marked_code"), "kept"), "marked")
+    # Written on its own, so that its size shows that there are few of them.
+    repeated = scratch.keep(marked.filter("kept").drop("kept"), "repeated")
+
+    def same(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["marked_id"]) & (code == rows["marked_code"])
+
+    one = (docs.join(repeated, same(repeated), "left_semi").select(F.struct("*").alias("doc"), "doc_id", code.alias("code"))
+           .dropDuplicates(["doc_id", "code"]).select("doc.*"))
+    return docs.join(marked.drop("kept"), same(marked), "left_anti").union(one)
+
+
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id stays, with all their columns."""
-    gone = exact_copies(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("copied_doc_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["copied_doc_id"]), "left_anti")
+    """One row of ``docs`` for each text, with all its columns: one of those with the largest doc_id."""
+    rows = exact_copies(docs).filter("group_size > 1").groupBy("doc_id", F.col("text_sha256").alias("code"), "kept").agg(F.count("*").alias("n"))
+    return without_marked(docs, F.sha2(normalised(docs["text"]), 256), rows.filter("not kept or n > 1"))

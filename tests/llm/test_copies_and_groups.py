@@ -57,6 +57,16 @@ def test_exact_copies(spark, texts, hash_bits, capacity):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {max(ids) for ids in same.values()}
 
 
+def test_one_row_stays_for_each_text_whatever_its_id(spark):
+    # Made-up rows that share ids or have none.
+    rows = [(None, "a"), (1, "A"), (None, "only here"), (2, "b"), (2, "c"), (3, "b"), (4, "d"), (4, "D"), (4, "d"), (None, "e"), (None, "e"), (5, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], DOCS)
+    left = exact_index.without_copies(docs)
+    got = [(r["doc_id"], (r["text"] or "").lower()) for r in left.collect()]
+    assert left.columns == docs.columns
+    assert sorted(got, key=str) == sorted([(1, "a"), (None, "only here"), (3, "b"), (2, "c"), (4, "d"), (None, "e"), (5, "")], key=str)
+
+
 def test_directory_splits_only_overfull_buckets():
     full = exact_index.directory({0: 10, 1: 10, 4095: 5}, 10)
     assert [(b.first, b.last) for b in sorted(full, key=lambda b: b.first)][:2] == [(0, 0), (1, 1)]
