@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from flightops.llm.components import block_pairs, components, roots
+from flightops.llm.exact_index import without_marked
 from flightops.llm.words import BASE, mix, texts, utf8, word_hashes
 from flightops.session import Scratch
 
@@ -140,7 +141,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.unique(np.concatenate(held), return_counts=True)
         found, n = found[n > 1], n[n > 1]
         none = pa.nulls(len(found), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, _signed(found), pa.array(n)], ["doc_id", "set_id", "shingle", "n"])
+        return pa.RecordBatch.from_arrays([none, none, none, _signed(found), pa.array(n)], ["doc_id", "code", "set_id", "shingle", "n"])
 
     for batch in batches:
         ids, sizes = [], []
@@ -152,8 +153,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= WINDOW:
                 yield repeats()
                 held, size = [], 0
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(sizes, pa.int64())],
-                                         ["doc_id", "set_id", "shingle", "n"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(sizes, pa.int64())],
+                                         ["doc_id", "code", "set_id", "shingle", "n"])
     if held:
         yield repeats()
 
@@ -178,21 +179,22 @@ def frequent_shingles(counts: DataFrame) -> np.ndarray:
     return np.sort(found.column(0).to_numpy().view(np.uint64))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+def grouped(docs: DataFrame) -> DataFrame:
+    """(doc, n_shingles, least) for every row of ``docs``.
 
-    Words are lower-cased in A-Z. A text of fewer than five words is one shingle. One
-    without words, or null, has none and links with nothing. component_id is the
-    smallest doc_id that links reach. A row with a null doc_id takes part in no link and is its own component (null).
+    ``doc`` is what a row is known by: its doc_id and a hash of its text, which tells apart texts that
+    share a doc_id or have none. ``least`` is the smallest ``doc`` that links reach, with those without
+    a doc_id last, and null for texts without words.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "shingle_join")
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    first = scratch.keep(rows.mapInArrow(_describe, "doc_id long, set_id long, shingle long, n long"), "sets")
-    each = first.filter("shingle is null").select("doc_id", "set_id", F.col("n").alias("n_shingles"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("code"))
+    first = scratch.keep(rows.mapInArrow(_describe, "doc_id long, code long, set_id long, shingle long, n long"), "sets")
+    doc = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "code")
+    each = first.filter("shingle is null").select(doc.alias("doc"), "set_id", F.col("n").alias("n_shingles"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(
         first.filter("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))))
-    classes = each.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"))
+    classes = each.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc").alias("doc"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     sizes.append(np.full(len(keys[-1]), len(x), np.int32))
             yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(sizes))], ["key", "owner", "size"])
 
-    entries = scratch.keep(rows.filter("doc_id is not null").mapInArrow(index, "key long, owner long, size int"), "entries")
+    entries = scratch.keep(rows.mapInArrow(index, "key long, owner long, size int"), "entries")
     # Keys of one set only are most of them. Copies and hot keys are merged in each task before the shuffle.
     leads = scratch.keep(entries.groupBy("key").agg(F.min("owner").alias("lead"), F.max("owner").alias("other"))
                          .filter("lead != other").select("key", "lead"), "leads")
@@ -215,8 +217,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     held = scratch.keep(shared.join(holders, "key"), "held")
 
     # Only texts of documents that stand for a set with a shared key are needed from here on.
-    asked = shared.select("owner").distinct().join(classes, F.col("owner") == F.col("set_id")).select(F.col("doc").alias("doc_id"), "owner")
-    bodies = scratch.keep(rows.join(asked, "doc_id").dropDuplicates(["owner"]).select("owner", "text"), "bodies")
+    asked = shared.select("owner").distinct().join(classes, F.col("owner") == F.col("set_id")).select(F.col("doc.doc_id").alias("asked_id"), F.col("doc.code").alias("asked_code"), "owner")
+    bodies = scratch.keep(rows.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id")) & (F.col("code") == F.col("asked_code"))).dropDuplicates(["owner"]).select("owner", "text"), "bodies")
 
     def verify(pairs: DataFrame) -> DataFrame:
         a = bodies.select(F.col("owner").alias("a"), F.col("text").alias("text_a"))
@@ -247,13 +249,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Components of sets are named by the smallest document in them.
     groups = classes.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    names = groups.groupBy("component").agg(F.min("doc").alias("component_id"))
-    named = groups.join(names, "component").select("set_id", "component_id")
-    return (each.join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+    names = groups.groupBy("component").agg(F.min("doc").alias("least"))
+    named = groups.join(names, "component").select("set_id", "least")
+    return each.join(named, "set_id", "left").select("doc", "n_shingles", "least")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+
+    Words are lower-cased in A-Z. A text of fewer than five words is one shingle. One
+    without words, or null, has none and links with nothing. component_id is the
+    smallest doc_id that links reach, and null if they reach only rows without one.
+    """
+    return grouped(docs).select("doc.doc_id", "n_shingles", F.coalesce("least.doc_id", "doc.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the first of their component, with all their columns."""
-    gone = near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("near_doc_id"))
-    return docs.join(gone, docs["doc_id"] == gone["near_doc_id"], "left_anti")
+    """One row of ``docs`` for each component, with all its columns, and all rows without words."""
+    rows = grouped(docs).filter("n_shingles > 0").groupBy("doc", (F.col("doc") == F.col("least")).alias("kept")).agg(F.count("*").alias("n"))
+    return without_marked(docs, F.xxhash64(docs["text"]), rows.filter("not kept or n > 1").select("doc.doc_id", "doc.code", "kept"))

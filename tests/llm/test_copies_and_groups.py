@@ -88,6 +88,21 @@ def test_near_duplicates(spark, texts, monkeypatch, few, block, frequent):
     assert {tuple(r) for r in shingle_join.near_duplicates(docs).collect()} == {(i, len(sets[i]), reached[i]) for i in sets}
 
 
+def test_near_duplicates_that_share_ids_or_have_none(spark):
+    # Made-up texts. Those of one letter are near copies.
+    text = lambda letter, n: " ".join(f"{letter}{i}" for i in range(100)) + f" {letter}{n}" * (n > 0)
+    rows = [(1, text("a", 0)), (2, text("a", 1)), (2, text("b", 0)), (3, text("b", 1)), (None, text("a", 2)), (None, text("c", 0)),
+            (None, text("c", 1)), (None, text("d", 0)), (4, text("e", 0)), (4, text("e", 1)), (4, text("e", 1)), (5, text("f", 0)), (5, text("f", 0)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], DOCS)
+    component = {"a": 1, "b": 2, "c": None, "d": None, "e": 4, "f": 5}
+    want = [(i, 96 + (not t.endswith("99")) if t else 0, component[t[0]] if t else None) for i, t in rows]
+    assert sorted(map(tuple, shingle_join.near_duplicates(docs).collect()), key=str) == sorted(want, key=str)
+    left = shingle_join.one_of_each(docs)
+    got = [(r["doc_id"], (r["text"] or "-")[0]) for r in left.collect()]
+    assert left.columns == docs.columns
+    assert sorted(got, key=str) == sorted([(1, "a"), (2, "b"), (None, "c"), (None, "d"), (4, "e"), (5, "f"), (None, "-")], key=str)
+
+
 def test_index_keys_meet_for_every_linked_pair():
     r = np.random.default_rng(2)
     for _ in range(400):
