@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from base64 import b64decode
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from math import erf, sqrt
 
 import numpy as np
@@ -27,6 +27,9 @@ from flightops.llm.words import texts, utf8, word_hashes
 DIMS, BITS, ROWS = 4, 15, 16
 #: How texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Matching the pattern fails on about a million white-space characters in a row, so runs from half of that on are cut out first.
+LONG = 500_000
+LONG_RUN = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG},}}")
 
 
 @cache
@@ -81,11 +84,32 @@ def curve_keys(column: pa.Array) -> np.ndarray:
     return out
 
 
-def tokenizer(path: str) -> tiktoken.Encoding:
+class ByteLevel(tiktoken.Encoding):
+    """Byte pairs merged by rank, for texts with white space of any length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("white-space", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_RUN.finditer(text) if len(text) >= LONG else ():
+            # As in the pattern, the last character of a run goes with the word that follows.
+            stop = run.end() - (run.end() < len(text))
+            parts += [self.encode_to_numpy(text[at : run.start()], disallowed_special=()), self.spaces.encode_to_numpy(text[run.start() : stop])]
+            at = stop
+        return np.concatenate([*parts, self.encode_to_numpy(text[at:], disallowed_special=())])
+
+
+def tokenizer(path: str) -> ByteLevel:
     """The byte-level vocabulary in a file of ranks. Names of special tokens in a text are ordinary text."""
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return ByteLevel(ranks)
 
 
 PIECES = T.StructType([
@@ -150,7 +174,7 @@ def packed(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0)
             for a, b in texts(batch.column(1)):
                 part = batch.slice(a, b - a)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                    ids = encoding.ids(text.as_py() or "")
                     out += sequences.add(doc_id, np.append(ids, np.uint32(end_id)))
                 yield _batch(out)
                 out = []

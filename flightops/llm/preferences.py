@@ -50,8 +50,8 @@ def formatted(chosen: DataFrame, rejected: DataFrame, vocabulary: str) -> DataFr
         for batch in batches:
             ids, labels = [], []
             for part, role, text in zip(*(batch.column(i).to_pylist() for i in (1, 3, 4))):
-                head = encoding.encode_to_numpy(f"<|{role}|>\n", disallowed_special=()).astype(np.int32)
-                body = encoding.encode_to_numpy(f"{text}\n", disallowed_special=()).astype(np.int32)
+                head = encoding.ids(f"<|{role}|>\n").astype(np.int32)
+                body = encoding.ids(f"{text}\n").astype(np.int32)
                 ids.append(np.concatenate([head, body]))
                 counts = part != "prompt" and role == "assistant"
                 labels.append(np.concatenate([np.full(len(head), MASKED, np.int32), body if counts else np.full(len(body), MASKED, np.int32)]))

@@ -73,6 +73,17 @@ def test_packing_gives_back_every_document(spark):
         assert at <= 64 and at & (at - 1) == 0
 
 
+def test_packing_of_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    text = "One" + " " * 1_200_000 + "two \x1c 3" + "\n\u3000" * 600_000 + "é" + "\t " * 300_000
+    want = whole.encode(text, add_special_tokens=False).ids
+    assert curve_packing.tokenizer(RANKS).ids(text).tolist() == want
+    pieces = curve_packing.packed(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS, size=1 << 20).collect()
+    assert sum((np.frombuffer(p["ids"], "<u4").tolist() for p in sorted(pieces, key=lambda p: p["start"])), []) == [*want, 0]
+
+
 def test_shortages_go_to_siblings_first():
     have = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     got = mixture.budgets(have, {}, 400, 1)
