@@ -140,10 +140,10 @@ def with_folds(df: DataFrame, label: str = "label", seed: int = DEFAULT_SEED, k:
     numbered 1..n (``rank_within`` stays distributed for a huge label group)
     and dealt round-robin, so fold sizes within a label differ by at most one
     and the assignment does not depend on partitioning. A label with fewer
-    than ``k`` rows fails.
+    than ``k`` rows fails, and so does one of 0 and 1 that no row has.
     """
-    counts = label_counts if label_counts is not None else {
-        r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {0: 0, 1: 0} | (label_counts if label_counts is not None else {
+        r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()})
     small = {lab: n for lab, n in counts.items() if n < k}
     if small:
         raise FitError(f"each label needs at least {k} rows: {small}")
@@ -282,7 +282,7 @@ def prepared_training(features: DataFrame, seed: int = DEFAULT_SEED, approx: boo
         raise FitError("no feature rows to train on")
     # Folds are dealt on the full row content, so equal model features on
     # different departures still get a reproducible order.
-    folded = with_folds(inputs, "label", seed, label_counts={k: v for k, v in prep.label_counts.items() if v})
+    folded = with_folds(inputs, "label", seed, label_counts=prep.label_counts)
     return apply_scaling(apply_impute(folded, prep.fills), prep.scales), prep
 
 

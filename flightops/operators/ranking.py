@@ -100,7 +100,8 @@ def band_cuts(df: DataFrame, score: str = "score_raw", lo: float = 0.2, hi: floa
               largest: int | None = None) -> DataFrame:
     """The two cut values, as columns q_lo and q_hi (one row, or one row per ``by`` value)."""
     lo, hi = check_quantiles(lo, hi)
-    qs = [lo, hi] if difficult == "low" else [1.0 - lo, 1.0 - hi]
+    # 1 - 0.7 is slightly above 0.3 in doubles, which would move a cut past the score that it falls on.
+    qs = [lo, hi] if difficult == "low" else [round(1.0 - lo, 12), round(1.0 - hi, 12)]
     if approx:
         if by:
             raise ValueError("approximate cuts are global")

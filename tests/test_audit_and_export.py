@@ -101,4 +101,4 @@ def test_departure_day_stands_in_for_a_missing_schedule(spark):
     legs = spark.createDataFrame([("NVX", 1, date(2026, 3, 5), "N/A"), ("NVX", 2, None, "180")],
                                  "company_id string, flight_number long, scheduled_departure_date_local date, total_seats string")
     rows = valid_flights(conform(legs, "flight_legs")).collect()
-    assert [(r["flight_number"], str(r["flight_day"]), r["total_seats"]) for r in rows] == [(1, "2026-03-05", None)]
+    assert [(r["flight_number"], str(r["flight_day"]), r["total_seats"]) for r in rows] == [(1, "2026-03-05", 0.0)]

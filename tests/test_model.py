@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightops import schema as S
 from flightops.operators import model as M
-from flightops.operators.logistic import fit_logistic
+from flightops.operators.logistic import FitError, fit_logistic
 from flightops.plans import jobs
 
 
@@ -83,6 +83,12 @@ def test_folds_are_balanced_and_reproducible(spark, odd_dir):
     assert a.select("label", "fold").distinct().count() == 10
 
 
+@pytest.mark.parametrize("labels", [[1] * 20, [0] * 20, [1] * 4 + [0] * 20, []])
+def test_folds_need_five_rows_of_both_labels(spark, labels):
+    with pytest.raises(FitError):
+        M.with_folds(spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "row int, label int"))
+
+
 def test_model_scores_and_round_trip(spark, small_dir, tmp_path):
     feats = jobs.flight_day_features(spark, small_dir).cache()
     model = M.train_calibrated_model(feats)

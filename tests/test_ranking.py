@@ -51,6 +51,16 @@ def test_band_options(spark):
     assert by_day[104] == "Medium"  # a one-row day has equal cuts
 
 
+@pytest.mark.parametrize("rows, easy", [(11, 3), (101, 30)])
+def test_high_risk_cuts_leave_the_score_they_fall_on_in_the_middle(spark, rows, easy):
+    days = [datetime.date(2025, 8, 1), datetime.date(2025, 8, 2)]
+    df = spark.createDataFrame([(day, i / 128) for day in days for i in range(rows)], "dep_date date, score_raw double")
+    by_day = R.with_bands(df, by="dep_date", difficult="high").groupBy("dep_date").pivot("daily_class").count().collect()
+    assert [r["Easy"] for r in by_day] == [easy, easy]
+    whole = R.with_bands(df.filter(F.col("dep_date") == days[0]), difficult="high")
+    assert whole.filter("daily_class = 'Easy'").count() == easy
+
+
 def test_quantiles_are_checked(spark):
     with pytest.raises(ValueError):
         R.with_bands(worked(spark), lo=0.7, hi=0.7)
