@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flightops.llm import curve_packing, exact_index, mixture, quality, secret_ledger, shard_table, shingle_join, vector_links
+from flightops.llm import ball_search, curve_packing, exact_index, mixture, quality, secret_ledger, shard_table, shingle_join, token_counts, vector_links
 from flightops.session import scratch_dir
 
 #: Documents that score less are taken for bad.
@@ -27,9 +27,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    """The ranks of the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A file in the folder that TOKENIZER_DIR names; by default the ranks of the byte-level vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> F.Column:
@@ -93,3 +93,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     spans = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it is longer than a training sequence."""
+    return token_counts.token_counts(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are most like each benchmark item."""
+    return ball_search.best_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

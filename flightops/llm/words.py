@@ -71,11 +71,14 @@ def texts(column: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the number of words before each text (and in all)."""
+def word_hashes(data: np.ndarray, ends: np.ndarray, fold: bool = True, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and the number of words before each text (and in all).
+
+    ``between`` marks the bytes that part words; white space unless others are given.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
