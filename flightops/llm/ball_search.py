@@ -3,10 +3,10 @@
 The score of a document is an inner product: a weight for each term of the query times
 how strongly the document holds the term. Documents are vectors over the terms that any
 query has. Each task gathers them in balls: a tree splits a run of documents in halves
-that lie apart, and each node knows the centre and radius of its documents. No document
-in a ball scores more than the centre does plus the radius times the query's length, so
-balls are opened from the most promising on until none can hold a better document than
-those found. Documents in opened leaves are scored exactly, in whole numbers.
+of different vocabulary, and each node knows the centre, the radius and the greatest value
+of each term. They bound what any document in the ball can score, so balls are opened from
+the most promising on until none can hold a better document than those found. Documents in
+opened leaves are scored exactly, in whole numbers.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ NO_ID = (1 << 63) - 1
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: Terms of queries that are searched for in one reading of the documents.
 QUERY_TERMS = 1 << 17
-#: Entries of the vectors in a tree, and documents in a leaf.
-ENTRIES, LEAF = 1 << 21, 128
+#: Entries of the vectors in a tree, documents in a leaf, and rounds to split a node.
+ENTRIES, LEAF, ROUNDS = 1 << 21, 128, 5
 
 
 def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,38 +54,40 @@ class Vectors:
         """Inner products. Sums of whole numbers below two to the power of 53 are exact."""
         return np.bincount(self.rows, self.values * weights[self.columns], len(self.ids))
 
+    def halves(self, width: int) -> tuple[Vectors, Vectors]:
+        """Two halves that hold different terms, from a few rounds of moving vectors to the half they are more like."""
+        size = len(self.ids)
+        lengths = np.sqrt(np.bincount(self.rows, self.values**2, size))
+        alike = Vectors(self.ids, self.starts, self.columns, self.values / lengths[self.rows])
+        toward = np.bincount(alike.columns, alike.values, width)
+        for _ in range(ROUNDS):
+            second = np.zeros(size, bool)
+            second[alike.times(toward).argsort(kind="stable")[size // 2 :]] = True
+            toward = np.bincount(alike.columns, np.where(second[alike.rows], alike.values, -alike.values), width)
+        return self.take(np.flatnonzero(~second)), self.take(np.flatnonzero(second))
+
 
 class Ball:
-    """A node of the tree: all ``vectors`` lie within ``radius`` of ``centre``."""
+    """A node of the tree. All its vectors lie within ``radius`` of ``centre``, and none exceeds ``top`` in any term."""
 
     def __init__(self, vectors: Vectors, width: int):
         size = len(vectors.ids)
-        self.centre = np.bincount(vectors.columns, vectors.values, width) / size
-        squares = np.bincount(vectors.rows, vectors.values**2, size)
-        length = self.centre @ self.centre
-        apart = squares - 2 * vectors.times(self.centre) + length
+        centre, top = np.bincount(vectors.columns, vectors.values, width) / size, np.zeros(width)
+        np.maximum.at(top, vectors.columns, vectors.values)
+        squares, length = np.bincount(vectors.rows, vectors.values**2, size), centre @ centre
+        apart = squares - 2 * vectors.times(centre) + length
         # Rounding errors are far below this share of what was summed, so the ball is never too small.
         self.radius = float(np.sqrt(np.max(np.maximum(apart, 0) + 1e-9 * (squares + length))))
-        self.vectors, self.halves = vectors, ()
-        if size > LEAF:
-            one = np.argmax(apart)
-            ray = self._dense(vectors, one, width) - self.centre
-            along = vectors.times(ray)
-            ray -= self._dense(vectors, np.argmin(along), width) - self.centre
-            order = np.argsort(vectors.times(ray), kind="stable")
-            self.vectors = None
-            self.halves = tuple(Ball(vectors.take(np.sort(half)), width) for half in (order[: size // 2], order[size // 2 :]))
-
-    @staticmethod
-    def _dense(vectors: Vectors, row: int, width: int) -> np.ndarray:
-        a, b = vectors.starts[row : row + 2]
-        out = np.zeros(width)
-        out[vectors.columns[a:b]] = vectors.values[a:b]
-        return out
-
-    def most(self, columns: np.ndarray, weights: np.ndarray, length: float) -> float:
+        self.terms = np.flatnonzero(top)
+        self.centre, self.top = centre[self.terms], top[self.terms]
+        self.vectors, self.halves = (vectors, ()) if size <= LEAF else (None, tuple(Ball(half, width) for half in vectors.halves(width)))
+
+    def most(self, columns: np.ndarray, weights: np.ndarray) -> float:
         """No vector of the ball has a greater inner product with a query, whatever was rounded."""
-        return (self.centre[columns] @ weights + length * self.radius) * (1 + 1e-9) + 1
+        at = np.minimum(np.searchsorted(self.terms, columns), len(self.terms) - 1)
+        weights = weights * (self.terms[at] == columns)
+        near = self.centre[at] @ weights + np.sqrt(weights @ weights) * self.radius
+        return min(near, self.top[at] @ weights) * (1 + 1e-9) + 1
 
 
 class Best:
@@ -107,16 +109,15 @@ class Best:
 
 def search(tree: Ball, columns: np.ndarray, weights: np.ndarray, width: int, best: Best) -> int:
     """Add what a tree holds to the best documents of a query; returns how many leaves were opened."""
-    dense, length, opened = np.zeros(width), float(np.sqrt(weights @ weights)), 0
+    dense, opened, count = np.zeros(width), 0, 0
     dense[columns] = weights
-    waiting = [(-tree.most(columns, weights, length), 0, tree)]
-    count = 0
+    waiting = [(-tree.most(columns, weights), 0, tree)]
     while waiting and -waiting[0][0] >= best.least:
         ball = heappop(waiting)[2]
         if ball.halves:
             for half in ball.halves:
                 count += 1
-                heappush(waiting, (-half.most(columns, weights, length), count, half))
+                heappush(waiting, (-half.most(columns, weights), count, half))
         else:
             best.add(ball.vectors.times(dense), ball.vectors.ids)
             opened += 1
