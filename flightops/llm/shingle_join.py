@@ -10,7 +10,8 @@ Two sets that link then share a shingle near their beginning:
   one key. At most a fifth of the union differs, so some such pair lies in about
   the first half of a set.
 
-Sets that share a key are candidates, and candidates are verified on whole texts.
+Sets that share a key are candidates. Most of those that don't link differ in more parity
+bits than sets that link can. The others are verified on whole texts.
 Keys of a few sets give pairs to verify. Keys of many sets come from large families
 of near copies, whose members share many keys. There, all sets that share keys with
 one set are compared in blocks instead, and a block returns one link a set.
@@ -72,6 +73,30 @@ def set_id(x: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(np.append(x + np.uint64(BASE), np.uint64(len(x)))))) - (1 << 63)
 
 
+def parity(x: np.ndarray) -> bytes:
+    """A bit for each of as many parts of a set's hashes as it has shingles, or more: whether their number is odd.
+
+    There are 64 or a greater power of two of them, so that those of a larger set can be folded onto those of a smaller one.
+    """
+    bits = max(64, 1 << (len(x) - 1).bit_length())
+    odd = np.bincount((x & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """Rows of parity bits, in 64-bit words, as they would be with only so many ``words``."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, words), axis=1)
+
+
+def may_link(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these parity bits can link; ``sizes`` are the sums of their sizes.
+
+    Each shingle that only one of two sets has flips one bit at most. Sets that link differ in at most a
+    ninth of their summed sizes, so none of them is ruled out.
+    """
+    return 9 * np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) <= sizes
+
+
 def linked(x: np.ndarray, y: np.ndarray) -> bool:
     n = len(x) + len(y)
     if min(len(x), len(y)) * 100 < max(len(x), len(y)) * 80:
@@ -100,6 +125,25 @@ def index_keys(x: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([rare, mix(often[:-1] * np.uint64(BASE) + mix(often[1:]))])
 
 
+def with_partners(rows: pd.DataFrame) -> pd.DataFrame:
+    """Those sets of a block of a family that may link with another one there, by their parity bits."""
+    words, size = rows["bits"].str.len().to_numpy() // 8, rows["size"].to_numpy()
+    found = np.zeros(len(rows), bool)
+    of = {n: np.flatnonzero(words == n) for n in np.unique(words).tolist()}
+    bits = {n: np.frombuffer(b"".join(rows["bits"].iloc[at]), np.uint64).reshape(-1, n) for n, at in of.items()}
+    for n, left in of.items():
+        # Sets that link differ by a fourth in size at most, so one has at most twice the bits of the other.
+        for m in {n, 2 * n} & of.keys():
+            right, others = of[m], folded(bits[m], n)
+            step = max(1, (1 << 22) // (len(right) * n))
+            for at in range(0, len(left), step):
+                some = left[at : at + step]
+                near = may_link(bits[n][at : at + step, None], others, size[some][:, None] + size[right])
+                near &= some[:, None] != right
+                found[some[near.any(axis=1)]] = found[right[near.any(axis=0)]] = True
+    return rows.loc[found, ["lead", "owner"]]
+
+
 def compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Links within one block of a family, or between two: for each linked set the smallest one it leads to."""
     rows = rows.sort_values("owner", ignore_index=True)
@@ -133,28 +177,32 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+DESCRIBED = ["doc_id", "code", "set_id", "shingle", "n", "bits"]
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document its set, and for shingles that repeat within a window how often they do."""
+    """For each document its set and parity bits, and for shingles that repeat within a window how often they do."""
     held, size = [], 0
 
     def repeats() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
         found, n = found[n > 1], n[n > 1]
         none = pa.nulls(len(found), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, _signed(found), pa.array(n)], ["doc_id", "code", "set_id", "shingle", "n"])
+        return pa.RecordBatch.from_arrays([none, none, none, _signed(found), pa.array(n), pa.nulls(len(found), pa.binary())], DESCRIBED)
 
     for batch in batches:
-        ids, sizes = [], []
+        ids, sizes, bits = [], [], []
         for x in sets(batch.column(1)):
             ids.append(set_id(x))
             sizes.append(len(x))
+            bits.append(parity(x) if len(x) else None)
             held.append(x)
             size += len(x)
             if size >= WINDOW:
                 yield repeats()
                 held, size = [], 0
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()), pa.array(sizes, pa.int64())],
-                                         ["doc_id", "code", "set_id", "shingle", "n"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.int64()),
+                                          pa.array(sizes, pa.int64()), pa.array(bits, pa.binary())], DESCRIBED)
     if held:
         yield repeats()
 
@@ -189,7 +237,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "shingle_join")
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("code"))
-    first = scratch.keep(rows.mapInArrow(_describe, "doc_id long, code long, set_id long, shingle long, n long"), "sets")
+    first = scratch.keep(rows.mapInArrow(_describe, "doc_id long, code long, set_id long, shingle long, n long, bits binary"), "sets")
     doc = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "code")
     each = first.filter("shingle is null").select(doc.alias("doc"), "set_id", F.col("n").alias("n_shingles"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(
@@ -213,11 +261,36 @@ def grouped(docs: DataFrame) -> DataFrame:
     shared = scratch.keep(entries.join(leads, "key").select("key", "owner", "size", "lead").distinct(), "shared")
     scratch.drop("entries")
     scratch.drop("leads")
-    holders = shared.groupBy("key").agg(F.count("*").alias("holders"))
-    held = scratch.keep(shared.join(holders, "key"), "held")
+    held = scratch.keep(shared.join(shared.groupBy("key").agg(F.count("*").alias("holders")), "key"), "held")
+    scratch.drop("shared")
+    marks = first.filter("shingle is null and n > 0").select(F.col("set_id").alias("owner"), F.col("n").alias("size"), "bits").dropDuplicates(["owner"])
+
+    few = held.filter(F.col("holders") <= FEW).select("key", "owner", "size")
+    left, right = few.alias("l"), few.alias("r")
+    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.owner") < F.col("r.owner"))
+                       & (F.col("l.size") * 100 >= F.col("r.size") * 80) & (F.col("r.size") * 100 >= F.col("l.size") * 80))
+             .select(F.col("l.owner").alias("a"), F.col("r.owner").alias("b")).distinct())
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for size, *both in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+                x, y = sorted((np.frombuffer(b, np.uint64)[None] for b in both), key=np.size)
+                keep.append(may_link(x, folded(y, x.size), size)[0])
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    a, b = (marks.select(F.col("owner").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    pairs = scratch.keep(pairs.join(a, "a").join(b, "b").select("a", "b", F.col("size_a") + F.col("size_b"), "bits_a", "bits_b").mapInArrow(sift, "a long, b long"), "pairs")
+
+    # Two sets that share a key are both with the key's lead. A set of a family has few different leads.
+    many = held.filter(F.col("holders") > FEW).select("owner", "lead").distinct().join(marks, "owner")
+    families = scratch.keep(block_pairs(many, ["lead"], "owner", BLOCK).groupBy("lead", "first", "second")
+                            .applyInPandas(with_partners, "lead long, owner long").distinct(), "families")
+    scratch.drop("held")
 
-    # Only texts of documents that stand for a set with a shared key are needed from here on.
-    asked = shared.select("owner").distinct().join(classes, F.col("owner") == F.col("set_id")).select(F.col("doc.doc_id").alias("asked_id"), F.col("doc.code").alias("asked_code"), "owner")
+    # Only texts of documents that stand for one of these sets are needed from here on.
+    asked = (pairs.select(F.explode(F.array("a", "b")).alias("owner")).union(families.select("owner")).distinct()
+             .join(classes, F.col("owner") == F.col("set_id")).select(F.col("doc.doc_id").alias("asked_id"), F.col("doc.code").alias("asked_code"), "owner"))
     bodies = scratch.keep(rows.join(asked, F.col("doc_id").eqNullSafe(F.col("asked_id")) & (F.col("code") == F.col("asked_code"))).dropDuplicates(["owner"]).select("owner", "text"), "bodies")
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -231,21 +304,11 @@ def grouped(docs: DataFrame) -> DataFrame:
 
         return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
-    few = held.filter(F.col("holders") <= FEW).select("key", "owner", "size")
-    left, right = few.alias("l"), few.alias("r")
     # Each of these steps is written on its own, so that their shuffles of texts don't lie on disk together.
-    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.owner") < F.col("r.owner"))
-                       & (F.col("l.size") * 100 >= F.col("r.size") * 80) & (F.col("r.size") * 100 >= F.col("l.size") * 80))
-             .select(F.col("l.owner").alias("a"), F.col("r.owner").alias("b")).distinct())
-
-    # Two sets that share a key are both with the key's lead. A set of a family has few different leads.
-    many = held.filter(F.col("holders") > FEW).select("owner", "lead").distinct()
-    met = block_pairs(many, ["lead"], "owner", BLOCK).join(bodies, "owner").groupBy("lead", "first", "second")
-    near = scratch.keep(verify(scratch.keep(pairs, "pairs")), "near")
+    near = scratch.keep(verify(pairs), "near")
+    met = block_pairs(families, ["lead"], "owner", BLOCK).join(bodies, "owner").groupBy("lead", "first", "second")
     links = near.union(scratch.keep(met.applyInPandas(compare, "a long, b long"), "near_in_families"))
-    scratch.drop("shared")
     scratch.drop("bodies")
-    scratch.drop("held")
 
     # Components of sets are named by the smallest document in them.
     groups = classes.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -140,3 +140,21 @@ def test_components_of_chains_and_stars(spark):
     want = groups({n for pair in links for n in pair if pair[0] != pair[1]}, links)
     got = components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, got.collect())) == sorted(want.items())
+
+
+def test_parity_bits_never_rule_out_sets_that_link():
+    from flightops.llm import shingle_join as J
+
+    rng = np.random.default_rng(8)
+    ruled_out = 0
+    for size in [1, 2, 5, 9, 60, 64, 65, 130, 1000, 5000] * 30:
+        x = J.distinct(rng.integers(0, 1 << 64, size, np.uint64))
+        kept = x[rng.random(len(x)) < rng.choice([0.5, 0.8, 0.9, 1.0])]
+        y = J.distinct(np.concatenate([kept, rng.integers(0, 1 << 64, rng.integers(0, size // 4 + 1), np.uint64)]))
+        if not len(y):
+            continue
+        a, b = sorted((np.frombuffer(J.parity(s), np.uint64)[None] for s in (x, y)), key=np.size)
+        near = J.may_link(a, J.folded(b, a.size), len(x) + len(y))[0]
+        assert near or not J.linked(x, y)
+        ruled_out += not near
+    assert ruled_out > 50
