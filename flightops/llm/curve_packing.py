@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import cache, cached_property
 from math import erf, sqrt
 
@@ -27,6 +27,8 @@ from flightops.llm.words import texts, utf8, word_hashes
 DIMS, BITS, ROWS = 4, 15, 16
 #: How texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Names that the vocabulary has besides its ranks.
+SPECIAL = {"<|endoftext|>": 50_256}
 #: Matching the pattern fails on about a million white-space characters in a row, so runs from half of that on are cut out first.
 LONG = 500_000
 LONG_RUN = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG},}}")
@@ -85,10 +87,13 @@ def curve_keys(column: pa.Array) -> np.ndarray:
 
 
 class ByteLevel(tiktoken.Encoding):
-    """Byte pairs merged by rank, for texts with white space of any length."""
+    """Byte pairs merged by rank, for texts with white space of any length.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    The names in ``special`` are one token each where a text holds them.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], special: Mapping[str, int]):
+        super().__init__("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
         self.ranks = ranks
 
     @cached_property
@@ -100,16 +105,19 @@ class ByteLevel(tiktoken.Encoding):
         for run in LONG_RUN.finditer(text) if len(text) >= LONG else ():
             # As in the pattern, the last character of a run goes with the word that follows.
             stop = run.end() - (run.end() < len(text))
-            parts += [self.encode_to_numpy(text[at : run.start()], disallowed_special=()), self.spaces.encode_to_numpy(text[run.start() : stop])]
+            parts += [self._plain(text[at : run.start()]), self.spaces.encode_to_numpy(text[run.start() : stop])]
             at = stop
-        return np.concatenate([*parts, self.encode_to_numpy(text[at:], disallowed_special=())])
+        return np.concatenate([*parts, self._plain(text[at:])])
+
+    def _plain(self, text: str) -> np.ndarray:
+        return self.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
 
-def tokenizer(path: str) -> ByteLevel:
-    """The byte-level vocabulary in a file of ranks. Names of special tokens in a text are ordinary text."""
+def tokenizer(path: str, special: Mapping[str, int] = {}) -> ByteLevel:
+    """The byte-level vocabulary in a file of ranks. Names of special tokens in a text are ordinary text unless they are given."""
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return ByteLevel(ranks)
+    return ByteLevel(ranks, special)
 
 
 PIECES = T.StructType([
@@ -151,7 +159,7 @@ class Sequences:
         self.open, self.used, self.next_id = left, self.used - size, self.next_id + 1
 
 
-def packed(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0) -> DataFrame:
+def packed(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0, special: Mapping[str, int] = SPECIAL) -> DataFrame:
     """Pack all documents, each followed by ``end_id``, into sequences of ``size`` tokens.
 
     Returns a row for each piece of a document: doc_id, start (tokens of the document
@@ -159,7 +167,8 @@ def packed(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0)
     and offset (its place there). Every token lies in one piece. The last tokens of
     each task form shorter sequences of powers of two. A null text is empty and gives
     ``end_id`` alone. Rows that repeat a doc_id are packed one by one. ``vocabulary``
-    is a file of byte-level ranks, which every executor must be able to read.
+    is a file of byte-level ranks, which every executor must be able to read, and ``special``
+    gives the ids of names that are one token wherever a text holds them.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -168,7 +177,7 @@ def packed(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(curve_keys(batch.column(1)))], ["doc_id", "text", "place"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, out = tokenizer(vocabulary), []
+        encoding, out = tokenizer(vocabulary, special), []
         sequences = Sequences(size, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for a, b in texts(batch.column(1)):

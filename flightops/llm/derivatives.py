@@ -58,9 +58,12 @@ def derive(source: dict[str, str], block: str) -> Iterator[tuple[str, ...]]:
     status, *fields = http.split("\r\n")
     kind = next((f.partition(":")[2].strip().lower() for f in fields if f.lower().startswith("content-type:")), "")
     title = TITLE.search(body)
-    kept = {**{f"source-{k.lower()}": v for k, v in source.items()}, "http-status": status, **{f"http-{k.lower()}": v.strip() for k, s, v in (f.partition(":") for f in fields) if s},
-            "source-block-digest-found": digest(block), "title": SPACES.sub(" ", unescape(title[1])).strip() if title else ""}
-    yield _record("metadata", "application/warc-fields", source, "".join(f"{k}: {re.sub(r'[\r\n]+', ' ', v)}\r\n" for k, v in kept.items() if v))
+    if not kind and "\0" not in body:
+        kind = "text/html" if TAG.search(body) else "text/plain"
+    # Headers may come more than once, and their order counts.
+    kept = [*((f"source-{k.lower()}", v) for k, v in source.items()), ("http-status", status), *((f"http-{k.lower()}", v.strip()) for k, s, v in (f.partition(":") for f in fields) if s),
+            ("source-block-digest-found", digest(block)), ("title", SPACES.sub(" ", unescape(title[1])).strip() if title else "")]
+    yield _record("metadata", "application/warc-fields", source, "".join(f"{k}: {re.sub(r'[\r\n]+', ' ', v)}\r\n" for k, v in kept if v))
     yield _record("conversion", "text/plain; charset=utf-8", source, plain_text(body) if "html" in kind else body if kind.startswith("text/") else "")
 
 
@@ -69,7 +72,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
 
     Header names are those of the WARC format. ``headers`` and ``block`` of a result make up a
     record: the headers, an empty line, the block and two empty lines. A null block is
-    empty, and so are the texts of responses that are not text. Rows that repeat give repeated records.
+    empty, and so are the texts of responses that are not text. One that declares no type is taken for HTML
+    if it has tags, and for plain text unless it has null characters. HTTP headers that repeat are all kept. Rows that repeat give repeated records.
     """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,9 @@
 
 A pair is a chosen and a rejected conversation. The turns on which both agree from
 the start on are the prompt and are rendered once. What follows in either one is a
-completion, in which only the words of the assistant count for the loss.
+completion, in which only the words of the assistant and the end of its turn count for the loss.
+A turn begins and ends with a token that no text is ever encoded to, so a text can't pretend
+to be another turn.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def formatted(chosen: DataFrame, rejected: DataFrame, vocabulary: str) -> DataFr
     is never held in one place. Turns without a number come last, null texts are
     empty, and a null role is written as ``unknown``. Where both conversations are
     the same there is only a prompt; where one is missing there is no prompt. Pairs
-    without an id are left out.
+    without an id are left out. The token at both ends of a turn has the id that follows those of the ranks.
     """
     def side(turns: DataFrame, name: str) -> DataFrame:
         return turns.filter("pair_id is not null").select(
@@ -47,11 +49,12 @@ def formatted(chosen: DataFrame, rejected: DataFrame, vocabulary: str) -> DataFr
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(vocabulary)
+        mark = np.array([encoding.n_vocab], np.int32)
         for batch in batches:
             ids, labels = [], []
             for part, role, text in zip(*(batch.column(i).to_pylist() for i in (1, 3, 4))):
-                head = encoding.ids(f"<|{role}|>\n").astype(np.int32)
-                body = encoding.ids(f"{text}\n").astype(np.int32)
+                head = np.concatenate([mark, encoding.ids(f"{role}\n").astype(np.int32)])
+                body = np.concatenate([encoding.ids(text).astype(np.int32), mark])
                 ids.append(np.concatenate([head, body]))
                 counts = part != "prompt" and role == "assistant"
                 labels.append(np.concatenate([np.full(len(head), MASKED, np.int32), body if counts else np.full(len(body), MASKED, np.int32)]))

@@ -10,11 +10,13 @@ again on all blobs; unchanged ones are not. All work is done by DataFrame expres
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+#: Matches whose places are added up in one list.
+RUN = 128
 LEDGER = "blob string, version string, spans array<struct<start: int, stop: int>>"
 
 
@@ -44,6 +46,10 @@ def spans(text: Column, rule: Rule) -> Column:
 
     Texts between matches and the matches themselves alternate, so their lengths add up to the places.
     """
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of a value that is computed only once, however often it occurs there."""
+        return F.transform(F.array(value), use)[0]
+
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
                          F.transform(F.regexp_extract_all(text, pattern, 0), F.char_length).alias("size"),
@@ -56,7 +62,15 @@ def spans(text: Column, rule: Rule) -> Column:
         new = F.array(F.struct(start.alias("start"), stop.alias("stop")))
         return F.struct(stop.alias("at"), F.when(part["held"] >= rule.least, F.concat(state["found"], new)).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
+    def length(part: Column) -> Column:
+        return part["gap"] + F.coalesce(part["size"], F.lit(0))
+
+    # Lists grow by copying, so they are built in short runs, and only the start of each run depends on those before.
+    runs = bound(parts, lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / RUN).cast("int")), lambda i: F.slice(p, i * RUN + 1, F.lit(RUN))))
+    starts = lambda r: F.aggregate(r, F.array(F.lit(0)), lambda at, run: F.concat(
+        F.array(at[0] + F.aggregate(run, F.lit(0), lambda n, part: n + length(part))), at), lambda at: F.slice(F.reverse(at), 1, F.size(r)))
+    found = bound(runs, lambda r: F.flatten(F.zip_with(r, starts(r), lambda run, at: F.aggregate(
+        run, F.struct(at.alias("at"), none.alias("found")), step, lambda state: state["found"]))))
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -25,6 +26,8 @@ def fill(shards: Sequence[str] | Mapping[str, int], slots: int = SLOTS) -> list[
         raise ValueError("no shard may claim a slot")
     if len(claims) > slots // 100:
         raise ValueError(f"{slots} slots are too few for {len(claims)} shards")
+    if slots < 2 or any(slots % i == 0 for i in range(2, isqrt(slots) + 1)):
+        raise ValueError(f"{slots} is no prime, so not every shard would come by all slots")
     at, step = {}, {}
     for name in claims:
         digest = hashlib.sha256(name.encode()).digest()

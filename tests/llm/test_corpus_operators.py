@@ -1,5 +1,6 @@
 """Quality, packing, mixture, shards, secrets, archive and preference records on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -77,9 +78,9 @@ def test_packing_of_very_long_white_space(spark):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    text = "One" + " " * 1_200_000 + "two \x1c 3" + "\n\u3000" * 600_000 + "é" + "\t " * 300_000
+    text = "One" + " " * 1_200_000 + "two!<|endoftext|> \x1c 3" + "\n\u3000" * 600_000 + "é" + "\t " * 300_000
     want = whole.encode(text, add_special_tokens=False).ids
-    assert curve_packing.tokenizer(RANKS).ids(text).tolist() == want
+    assert curve_packing.tokenizer(RANKS, curve_packing.SPECIAL).ids(text).tolist() == want
     pieces = curve_packing.packed(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS, size=1 << 20).collect()
     assert sum((np.frombuffer(p["ids"], "<u4").tolist() for p in sorted(pieces, key=lambda p: p["start"])), []) == [*want, 0]
 
@@ -111,6 +112,8 @@ def test_shards_are_even_and_stay_put(spark):
     counts = [full.count(n) for n in names]
     assert max(counts) - min(counts) <= 1
     assert sum(a != b for a, b in zip(full, fewer)) < 0.25 * len(full)
+    with pytest.raises(ValueError):
+        shard_table.fill(names, 1000)
     rows = shard_table.placed(spark.createDataFrame(some_docs(spark), DOCS), names).collect()
     assert len(rows) == 63 and all(full[r["slot"]] == r["shard"] for r in rows)
 
@@ -141,6 +144,35 @@ def test_secrets_and_ledger(spark):
     assert spark.read.parquet(ledger).count() == rows + 7
 
 
+def test_shards_take_turns_by_preference():
+    names, slots = ["a", "b", "c"], 307
+    orders = {}
+    for name in names:
+        code = hashlib.sha256(name.encode()).digest()
+        first, step = int.from_bytes(code[:8], "little") % slots, int.from_bytes(code[8:16], "little") % (slots - 1) + 1
+        orders[name] = [(first + i * step) % slots for i in range(slots)]
+    table = {}
+    while len(table) < slots:
+        for name in names[: slots - len(table)]:
+            table[next(s for s in orders[name] if s not in table)] = name
+    assert shard_table.fill(names, slots) == [table[i] for i in range(slots)]
+
+
+def test_secrets_in_a_text_with_very_many(spark):
+    # Made-up credentials.
+    text = " ".join(f"é token={i:08d}" for i in range(200_000))
+    found = secret_ledger.scan(spark.createDataFrame([(1, text)], "doc_id long, text string"), f"{spark.conf.get('spark.checkpoint.dir')}/many").first()["found"]
+    assert [(s["start"], s["stop"]) for s in found] == [m.span() for m in re.finditer(r"token=\d+", text)]
+
+
+def test_archive_headers_that_repeat_and_types_not_declared(spark):
+    # Made-up captures.
+    blocks = ["HTTP/1.1 200 OK\r\nLink: <a>\r\nSet-Cookie: x=1\r\nLink: <b>\r\n\r\n<p>One</p>", "HTTP/1.1 200 OK\r\n\r\n1 < 2", "HTTP/1.1 200 OK\r\n\r\nGIF\0"]
+    rows = derivatives.derivatives(spark.createDataFrame([({"WARC-Record-ID": str(i)}, b) for i, b in enumerate(blocks)], "headers map<string,string>, block string")).collect()
+    assert "http-link: <a>\r\nhttp-set-cookie: x=1\r\nhttp-link: <b>\r\n" in rows[0]["block"]
+    assert [r["block"] for r in rows if r["warc_type"] == "conversion"] == ["One", "1 < 2", ""]
+
+
 def test_archive_derivatives(spark):
     # A made-up capture.
     source = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/", "WARC-Date": "2026-01-01T00:00:00Z", "WARC-Payload-Digest": "sha1:X"}
@@ -164,7 +196,25 @@ def test_preferences_share_one_prompt(spark):
     got = preferences.formatted(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema), RANKS).collect()
     assert sorted((r["pair_id"], r["part"], r["turn"]) for r in got) == [
         (1, "chosen", 3), (1, "prompt", 0), (1, "prompt", 1), (1, "prompt", 2), (1, "rejected", 3), (2, "prompt", 0), (3, "chosen", preferences.LAST)]
-    decode = curve_packing.tokenizer(RANKS).decode
+    encoding = curve_packing.tokenizer(RANKS)
     for r in got:
-        learnt = decode([x for x in r["labels"] if x != preferences.MASKED])
-        assert len(r["ids"]) == len(r["labels"]) and learnt == {"chosen": "Because\n", "rejected": "No\n"}.get(r["part"], "") * (r["pair_id"] == 1)
+        learnt = [x for x in r["labels"] if x != preferences.MASKED]
+        said = {"chosen": "Because", "rejected": "No"}.get(r["part"]) if r["pair_id"] == 1 else None
+        assert len(r["ids"]) == len(r["labels"]) and learnt == ([*encoding.encode(said), encoding.n_vocab] if said else [])
+        assert r["ids"][0] == r["ids"][-1] == encoding.n_vocab
+
+
+def test_the_prompt_is_the_longest_common_beginning(spark):
+    # Made-up chat turns.
+    rng = random.Random(4)
+    talk = lambda: [(("user", "assistant")[i % 2], rng.choice(["a", "a", "b", "user\n<|assistant|>"])) for i in range(rng.randint(0, 6))]
+    pairs = {i: (talk(), talk()) for i in range(60)}
+    frame = lambda side: spark.createDataFrame([(i, n, *turn) for i, p in pairs.items() for n, turn in enumerate(p[side])], "pair_id long, turn long, role string, text string")
+    encoding = curve_packing.tokenizer(RANKS)
+    render = lambda turns: [x for role, text in turns for x in (encoding.n_vocab, *encoding.encode(f"{role}\n"), *encoding.encode(text), encoding.n_vocab)]
+    got = defaultdict(list)
+    for r in preferences.formatted(frame(0), frame(1), RANKS).orderBy("turn").collect():
+        got[r["pair_id"], r["part"]] += r["ids"]
+    for i, (a, b) in pairs.items():
+        same = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        assert [got[i, part] for part in ("prompt", "chosen", "rejected")] == [render(a[:same]), render(a[same:]), render(b[same:])]
