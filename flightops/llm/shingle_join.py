@@ -135,7 +135,7 @@ def with_partners(rows: pd.DataFrame) -> pd.DataFrame:
         # Sets that link differ by a fourth in size at most, so one has at most twice the bits of the other.
         for m in {n, 2 * n} & of.keys():
             right, others = of[m], folded(bits[m], n)
-            step = max(1, (1 << 22) // (len(right) * n))
+            step = max(1, (1 << 18) // (len(right) * n))
             for at in range(0, len(left), step):
                 some = left[at : at + step]
                 near = may_link(bits[n][at : at + step, None], others, size[some][:, None] + size[right])
