@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flightops import schema as S
 from flightops.operators import model as M
 from flightops.operators.logistic import added_up, newton, row_sums
-from flightops.operators.order_stats import exact_quantiles
+from flightops.operators.quantiles import column_quantiles
 from flightops.operators.ranking import join_daily, with_bands, with_daily_rank
 
 DAYS = 14
@@ -47,10 +47,13 @@ class Past:
         return np.column_stack([np.ones(len(x)), (np.where(np.isnan(x), self.fill, x) - self.mean) / self.sd])
 
 
-def _medians(inputs: DataFrame, feature: str) -> dict[int, float]:
-    """The median of a feature over the days before each date."""
-    near = inputs.select(F.explode(F.sequence(F.col("day") + 1, F.col("day") + DAYS)).alias("date"), feature)
-    return {r["date"]: r["q0"] for r in exact_quantiles(near, feature, [0.5], ["date"]).collect()}
+def _medians(inputs: DataFrame, features: list[str]) -> dict[str, dict[int, float]]:
+    """The median of each feature over the days before each date."""
+    near = inputs.select(F.explode(F.sequence(F.col("day") + 1, F.col("day") + DAYS)).alias("date"), *features)
+    out = {c: {} for c in features}
+    for r in column_quantiles(near, features, [0.5], ["date"]).collect() if features else ():
+        out[features[r["column"]]][r["date"]] = r["value"]
+    return out
 
 
 def pasts(inputs: DataFrame) -> dict[int, Past]:
@@ -62,7 +65,7 @@ def pasts(inputs: DataFrame) -> dict[int, Past]:
     moments = [f(c).alias(f"{k}_{c}") for c in some for k, f in (("n", F.count), ("m", F.avg), ("v", F.var_pop))]
     daily = {r["day"]: r for r in inputs.groupBy("day").agg(F.count("*").alias("rows"), F.sum("label").alias("high"), *moments).collect()}
     # Only features with missing values need a fill value.
-    medians = {c: _medians(inputs, c) for c in some if any(r[f"n_{c}"] < r["rows"] for r in daily.values())}
+    medians = _medians(inputs, [c for c in some if any(r[f"n_{c}"] < r["rows"] for r in daily.values())])
     out = {}
     for date in daily:
         before = [daily[d] for d in range(date - DAYS, date) if d in daily]

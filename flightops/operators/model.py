@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 
 from flightops import schema as S
 from flightops.operators.logistic import FitError, fit_logistic, margin, right_sized
-from flightops.operators.order_stats import EXACT_AGG_LIMIT, exact_quantiles, rank_within
+from flightops.operators.order_stats import rank_within
+from flightops.operators.quantiles import column_quantiles
 
 N_FOLDS = 5
 DEFAULT_SEED = 17
@@ -50,21 +51,9 @@ def model_inputs(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return features.select(*keep, *cont, *binary, label)
 
 
-def _moment_aggs(approx: bool, medians: bool = True) -> list[Column]:
-    aggs = [F.count(F.lit(1)).alias("__n"),
-            F.count_if(F.col("label") == 1).alias("__pos"), F.count_if(F.col("label") == 0).alias("__neg")]
-    for c in S.CONTINUOUS_FEATURES:
-        if medians:
-            med = F.percentile_approx(c, 0.5, 10_000) if approx else F.median(c)
-            aggs.append(med.alias(f"med_{c}"))
-        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"), F.var_pop(c).alias(f"v_{c}")]
-    aggs += [F.mode(c, deterministic=True).alias(f"mode_{c}") for c in S.BINARY_FEATURES]
-    return aggs
-
-
 @dataclass
 class Preprocessing:
-    """Fill values, scaling and label counts, all from one aggregate over the inputs."""
+    """Fill values, scaling and label counts."""
 
     fills: dict[str, float | None]
     scales: dict[str, tuple[float, float]]
@@ -77,21 +66,24 @@ def fit_preprocessing(inputs: DataFrame, approx: bool = False) -> Preprocessing:
 
     The imputed column is the non-null values plus ``n0`` copies of the median,
     so its mean and variance follow from the non-null moments exactly (the
-    pooled-variance formula), and one pass over the rows suffices.
+    pooled-variance formula).
     """
-    if not approx and inputs.count() > EXACT_AGG_LIMIT:
-        return _fit_preprocessing_large(inputs)
-    r = inputs.agg(*_moment_aggs(approx)).first()
-    fills, scales = {}, {}
-    n = r["__n"]
+    aggs = [F.count(F.lit(1)).alias("__n"),
+            F.count_if(F.col("label") == 1).alias("__pos"), F.count_if(F.col("label") == 0).alias("__neg")]
     for c in S.CONTINUOUS_FEATURES:
-        med = r[f"med_{c}"]
-        fills[c] = float(med) if med is not None else None
-        n1, m1, v1 = r[f"n_{c}"], r[f"m_{c}"], r[f"v_{c}"]
-        scales[c] = pooled_scale(n, n1, m1, v1, fills[c])
-    for c in S.BINARY_FEATURES:
-        v = r[f"mode_{c}"]
-        fills[c] = float(v) if v is not None else None
+        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"), F.var_pop(c).alias(f"v_{c}")]
+    if approx:
+        aggs += [F.percentile_approx(c, 0.5, 10_000).alias(f"med_{c}") for c in S.CONTINUOUS_FEATURES]
+    aggs += [F.mode(c, deterministic=True).alias(f"mode_{c}") for c in S.BINARY_FEATURES]
+    r = inputs.agg(*aggs).first()
+    if approx:
+        medians = {c: r[f"med_{c}"] for c in S.CONTINUOUS_FEATURES}
+    else:
+        found = {m["column"]: m["value"] for m in column_quantiles(inputs, list(S.CONTINUOUS_FEATURES), [0.5]).collect()}
+        medians = {c: found.get(i) for i, c in enumerate(S.CONTINUOUS_FEATURES)}
+    fills = {c: None if v is None else float(v) for c, v in (medians | {c: r[f"mode_{c}"] for c in S.BINARY_FEATURES}).items()}
+    n = r["__n"]
+    scales = {c: pooled_scale(n, r[f"n_{c}"], r[f"m_{c}"], r[f"v_{c}"], fills[c]) for c in S.CONTINUOUS_FEATURES}
     return Preprocessing(fills, scales, {1: r["__pos"], 0: r["__neg"]}, n)
 
 
@@ -108,20 +100,6 @@ def pooled_scale(n, n1, m1, v1, fill):
     return (mean, sd if sd > 0 else 1.0)
 
 
-def _fit_preprocessing_large(inputs: DataFrame) -> Preprocessing:
-    base = inputs.agg(*_moment_aggs(True, medians=False)).first()
-    fills, scales = {}, {}
-    n = base["__n"]
-    for c in S.CONTINUOUS_FEATURES:
-        q = exact_quantiles(inputs, c, [0.5]).first()
-        fills[c] = float(q["q0"]) if q and q["q0"] is not None else None
-        scales[c] = pooled_scale(n, base[f"n_{c}"], base[f"m_{c}"], base[f"v_{c}"], fills[c])
-    for c in S.BINARY_FEATURES:
-        v = base[f"mode_{c}"]
-        fills[c] = float(v) if v is not None else None
-    return Preprocessing(fills, scales, {1: base["__pos"], 0: base["__neg"]}, n)
-
-
 def apply_impute(df: DataFrame, fills: dict[str, float]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast("double")) for c, v in fills.items()})
 

@@ -6,7 +6,7 @@ helpers first measure the largest group and only use a window below a limit.
 Above it they rank with one range-partitioned global sort: range partitioning
 splits even a single group over many tasks, each task numbers its rows, and
 small per-partition offsets (one row per partition) turn local numbers into
-global positions. Exact quantiles then pick the rows at the needed positions.
+global positions. Exact quantiles are found by counting, without any sort.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.operators.quantiles import column_quantiles
+
 # A group of at most this many rows may be ranked inside one window task.
 WINDOW_GROUP_LIMIT = 5_000_000
-# A global exact quantile over at most this many values may use one aggregate.
-EXACT_AGG_LIMIT = 2_000_000
 
 _LOCAL_BITS = 33
 
@@ -92,52 +92,15 @@ def rank_within(
     ).drop("__pos", "__start")
 
 
-def _interpolate(lo_v: Column, hi_v: Column, frac: Column) -> Column:
-    return lo_v + (hi_v - lo_v) * frac
-
-
-def exact_quantiles(df: DataFrame, value: str, qs: list[float], group_cols: list[str] = (),
-                    largest: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], group_cols: list[str] = ()) -> DataFrame:
     """Linearly interpolated quantiles (position q*(n-1) over the sorted non-null values).
 
-    Returns one row per group with columns ``q0, q1, ...`` (global: one row).
-    ``largest`` may pass a known bound on the values per group to skip measuring it.
+    Returns one row per group with columns ``q0, q1, ...`` (global: one row, null without values).
     """
-    group_cols = list(group_cols)
-    vals = df.select(*group_cols, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    size = largest if largest is not None else largest_group(vals, group_cols)
-    if size <= EXACT_AGG_LIMIT:
-        agg = F.percentile(F.col("__v"), F.array(*[F.lit(float(q)) for q in qs]))
-        out = (vals.groupBy(*group_cols) if group_cols else vals.groupBy()).agg(agg.alias("__qs"))
-        return out.select(*group_cols, *[F.col("__qs")[i].alias(f"q{i}") for i in range(len(qs))])
-    keyed = [F.col(g).asc_nulls_first() for g in group_cols]
-    pos = with_global_position(vals, keyed + [F.col("__v").asc()], "__pos")
-    stats = (pos.groupBy(*group_cols) if group_cols else pos.groupBy()).agg(
-        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__n")
-    )
-    from flightops.operators.joins import null_safe_join
-
-    targets = []
-    for i, q in enumerate(qs):
-        h = F.lit(float(q)) * (F.col("__n") - 1)
-        targets.append(stats.select(
-            *group_cols, F.lit(i).alias("__qi"),
-            (F.col("__start") + F.floor(h)).alias("__lo"),
-            (F.col("__start") + F.ceil(h)).alias("__hi"),
-            (h - F.floor(h)).alias("__frac"),
-        ))
-    t = targets[0]
-    for x in targets[1:]:
-        t = t.unionByName(x)
-    picks = pos.select(F.col("__pos"), "__v")
-    lo = picks.withColumnsRenamed({"__pos": "__lo", "__v": "__vlo"})
-    hi = picks.withColumnsRenamed({"__pos": "__hi", "__v": "__vhi"})
-    got = t.join(lo, "__lo").join(hi, "__hi").withColumn(
-        "__q", _interpolate(F.col("__vlo"), F.col("__vhi"), F.col("__frac"))
-    )
-    wide = got.groupBy(*group_cols).pivot("__qi", list(range(len(qs)))).agg(F.first("__q"))
-    return wide.select(*group_cols, *[F.col(str(i)).alias(f"q{i}") for i in range(len(qs))]) if group_cols else \
-        wide.select(*[F.col(str(i)).alias(f"q{i}") for i in range(len(qs))])
+    keys = [f"__k{i}" for i, _ in enumerate(group_cols)]
+    found = column_quantiles(df, [value], qs, group_cols).toDF(*keys, "column", "q", "value")
+    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == i, F.col("value"))).alias(f"q{i}") for i in range(len(qs))])
+    return wide.withColumnsRenamed(dict(zip(keys, group_cols)))
 
 
 def approx_quantiles(df: DataFrame, value: str, qs: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -96,8 +96,7 @@ def _band(score: Column, q_lo: Column, q_hi: Column, difficult: str) -> Column:
 
 
 def band_cuts(df: DataFrame, score: str = "score_raw", lo: float = 0.2, hi: float = 0.7,
-              by: str | None = None, difficult: str = "low", approx: bool = False,
-              largest: int | None = None) -> DataFrame:
+              by: str | None = None, difficult: str = "low", approx: bool = False) -> DataFrame:
     """The two cut values, as columns q_lo and q_hi (one row, or one row per ``by`` value)."""
     lo, hi = check_quantiles(lo, hi)
     # 1 - 0.7 is slightly above 0.3 in doubles, which would move a cut past the score that it falls on.
@@ -107,13 +106,13 @@ def band_cuts(df: DataFrame, score: str = "score_raw", lo: float = 0.2, hi: floa
             raise ValueError("approximate cuts are global")
         cuts = approx_quantiles(df, score, qs)
     else:
-        cuts = exact_quantiles(df, score, qs, [by] if by else [], largest=largest)
+        cuts = exact_quantiles(df, score, qs, [by] if by else [])
     return cuts.withColumnsRenamed({"q0": "q_lo", "q1": "q_hi"})
 
 
 def with_bands(df: DataFrame, score: str = "score_raw", lo: float = 0.2, hi: float = 0.7,
                by: str | None = None, difficult: str = "low", approx: bool = False,
-               name: str = "daily_class", largest: int | None = None) -> DataFrame:
+               name: str = "daily_class") -> DataFrame:
     """Difficult / Medium / Easy by quantile cuts of the score.
 
     By default the cuts are global and Difficult is the lowest-score share
@@ -121,7 +120,7 @@ def with_bands(df: DataFrame, score: str = "score_raw", lo: float = 0.2, hi: flo
     at its own quantiles. ``difficult="high"`` makes Difficult the highest
     scores: ``score >= Q(1-lo)``, Easy below ``Q(1-hi)``. Equal cuts give Medium.
     """
-    cuts = band_cuts(df, score, lo, hi, by, difficult, approx, largest)
+    cuts = band_cuts(df, score, lo, hi, by, difficult, approx)
     if by is None:
         row = cuts.first()
         q_lo, q_hi = F.lit(row["q_lo"]).cast("double"), F.lit(row["q_hi"]).cast("double")
@@ -150,16 +149,8 @@ def score_and_rank(features: DataFrame, score: str = "score_raw", lo: float = 0.
     """The 23-column ranked table: carried feature columns, score, z-score, rank and band."""
     lo, hi = check_quantiles(lo, hi)
     scored = features.select(*S.CARRIED_COLUMNS, F.col(score).cast("double").alias("score_raw"))
-    # One pass sizes both decisions: the biggest date (window or distributed
-    # rank) and the number of scores (one aggregate or distributed quantiles).
-    sizes = scored.groupBy("dep_date").agg(F.count(F.lit(1)).alias("n"), F.count("score_raw").alias("v")).agg(
-        F.max("n").alias("day"), F.sum("v").alias("all")).first()
-    biggest_day, values = int(sizes["day"] or 0), int(sizes["all"] or 0)
-    z = with_daily_zscore(scored)
-    ranked = with_daily_rank(z, largest=biggest_day)
-    banded = with_bands(ranked, "score_raw", lo, hi, by, difficult,
-                        largest=biggest_day if by else values)
-    return banded.select(*S.RANKED_COLUMNS)
+    banded = with_bands(scored, "score_raw", lo, hi, by, difficult)
+    return with_daily_rank(with_daily_zscore(banded)).select(*S.RANKED_COLUMNS)
 
 
 def daily_top_difficult(ranked: DataFrame, per_day: int = 5) -> DataFrame:

@@ -43,9 +43,7 @@ def load_summary(features: DataFrame, approx: bool = False) -> DataFrame:
     mean = features.agg(F.avg("load_factor").alias("load_mean"))
     qs = (approx_quantiles(features, "load_factor", [0.5, 0.95]) if approx
           else exact_quantiles(features, "load_factor", [0.5, 0.95]))
-    row_q = qs.first() if qs.take(1) else None
-    median = row_q["q0"] if row_q else None
-    p95 = row_q["q1"] if row_q else None
+    median, p95 = qs.first()
     return mean.select(
         "load_mean",
         F.lit(median).cast("double").alias("load_median"),

@@ -3,8 +3,9 @@
 ``run_departure_risk`` reads the raw tables, of which only the flights have to exist, builds the feature table
 once (checkpointed, since five consumers reuse it), computes the statistics,
 trains the calibrated model, scores, ranks and bands every departure, audits
-the ranked rows and only then writes its outputs, replacing earlier ones.
-A failed audit writes nothing and raises ``AuditError``.
+the ranked rows and only then writes its outputs to a folder of their own. They
+become current together once the last of them is written, so readers never see those of
+two runs mixed. A failed audit writes nothing and raises ``AuditError``.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from flightops.operators.audit import AuditError, audit, audit_summary, failures
 from flightops.operators.conform import schema_gap_report
 from flightops.operators.ranking import check_quantiles, score_and_rank
 from flightops.session import shared_dir
+from flightops.sources import releases
 from flightops.sources.export import read_ranked_export, write_ranked_export
 from flightops.sources.tables import load_inputs
 
 
 @dataclass
 class RunResult:
+    """What a run found; ``out_dir`` is the folder with its outputs."""
+
     ranked: DataFrame
     audit: DataFrame
     out_dir: str
@@ -37,6 +41,12 @@ def importance_table(spark: SparkSession, model: M.CalibratedModel) -> DataFrame
     return spark.createDataFrame(model.importance(), "feature string, abs_coef double")
 
 
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder with the outputs of the last complete run below ``out_dir``, if there is one."""
+    found = releases.published(spark, out_dir)
+    return found and found[1]
+
+
 def run_departure_risk(spark: SparkSession, data_dir: str, out_dir: str, lo: float = 0.2, hi: float = 0.7,
                        seed: int = M.DEFAULT_SEED, tolerance: float = 0.05) -> RunResult:
     lo, hi = check_quantiles(lo, hi)
@@ -53,14 +63,16 @@ def run_departure_risk(spark: SparkSession, data_dir: str, out_dir: str, lo: flo
     checks = audit(ranked, lo, hi, tolerance).cache()
     if failed := failures(checks):
         raise AuditError(f"audit failed, nothing written: {failed}")
-    gaps.write.mode("overwrite").parquet(f"{out_dir}/schema_gaps")
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/eda_metrics")
+    folder = releases.new_folder(out_dir)
+    gaps.write.parquet(f"{folder}/schema_gaps")
+    metrics.write.parquet(f"{folder}/eda_metrics")
     importance_table(spark, model).coalesce(1).orderBy(F.col("abs_coef").desc_nulls_last()) \
-        .write.mode("overwrite").option("header", True).csv(f"{out_dir}/feature_importance")
-    M.save_model(spark, model, f"{out_dir}/model")
-    checks.write.mode("overwrite").parquet(f"{out_dir}/audit")
-    write_ranked_export(ranked, f"{out_dir}/ranked")
-    return RunResult(ranked, checks, out_dir)
+        .write.option("header", True).csv(f"{folder}/feature_importance")
+    M.save_model(spark, model, f"{folder}/model")
+    checks.write.parquet(f"{folder}/audit")
+    write_ranked_export(ranked, f"{folder}/ranked")
+    releases.publish(spark, out_dir, folder)
+    return RunResult(ranked, checks, folder)
 
 
 def audit_stored_export(spark: SparkSession, path: str, lo: float = 0.2, hi: float = 0.7,

@@ -111,12 +111,3 @@ def test_model_scores_and_round_trip(spark, small_dir, tmp_path):
 def test_load_without_model_fails(spark, tmp_path):
     with pytest.raises(Exception):
         M.load_model(spark, str(tmp_path / "nothing"))
-
-
-def test_large_input_preprocessing_agrees(spark, small_dir):
-    inputs = M.model_inputs(jobs.flight_day_features(spark, small_dir))
-    one_pass = M.fit_preprocessing(inputs)
-    distributed = M._fit_preprocessing_large(inputs)
-    assert distributed.fills == pytest.approx(one_pass.fills)
-    for c in S.CONTINUOUS_FEATURES:
-        assert distributed.scales[c] == pytest.approx(one_pass.scales[c])

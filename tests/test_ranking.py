@@ -80,20 +80,16 @@ def test_distributed_rank_equals_window_rank(spark):
     assert w.exceptAll(d).count() == 0 and d.exceptAll(w).count() == 0
 
 
-def test_exact_quantiles_large_path_matches_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     import numpy as np
 
-    from flightops.operators import order_stats as O
+    from flightops.operators.order_stats import exact_quantiles
 
     vals = [float((i * 37) % 101) for i in range(997)]
     df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(vals)], "x double, g int")
-    limit = O.EXACT_AGG_LIMIT
-    O.EXACT_AGG_LIMIT = 10
-    try:
-        got = O.exact_quantiles(df, "x", [0.2, 0.5, 0.95]).first()
-        per = {r["g"]: r for r in O.exact_quantiles(df, "x", [0.3], ["g"]).collect()}
-    finally:
-        O.EXACT_AGG_LIMIT = limit
+    got = exact_quantiles(df, "x", [0.2, 0.5, 0.95]).first()
+    per = {r["g"]: r for r in exact_quantiles(df, "x", [0.3], ["g"]).collect()}
     assert [got["q0"], got["q1"], got["q2"]] == pytest.approx(np.quantile(vals, [0.2, 0.5, 0.95]).tolist())
     for g in (0, 1):
         assert per[g]["q0"] == pytest.approx(np.quantile([v for i, v in enumerate(vals) if i % 2 == g], 0.3))
+    assert tuple(exact_quantiles(df.limit(0), "x", [0.5, 0.9]).first()) == (None, None)
