@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from flightops import schema as S
 from flightops.operators import features as FE
 from flightops.sources.tables import conform, normalize_headers, table_path
-from flightops.streaming.keyed_table import read_keyed_table, start_keyed_table
+from flightops.streaming.keyed_table import MERGE_EVERY, KeyedTable
 
 PAX_VALUES = ["total_pax", "basic_economy_pax", "is_child_count", "lap_child_count", "stroller_users"]
 PAX_SCHEMA = ("company_id string, flight_number bigint, flight_day date, total_pax bigint, "
               "basic_economy_pax double, is_child_count double, lap_child_count double, stroller_users double")
-BOARD_VALUES = ["departures", "avg_dep_delay_min", "high_delays", "tight_turns"]
 BOARD_SCHEMA = "flight_day date, departures bigint, avg_dep_delay_min double, high_delays bigint, tight_turns bigint"
 
 
@@ -56,22 +55,21 @@ def delay_board_stream(flights: DataFrame) -> DataFrame:
     )
 
 
-def run_passenger_rollup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_passenger_rollup(spark: SparkSession, data_dir: str, out_dir: str, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Process the bookings available now, then return the maintained table."""
     # The day column is elected from the files that are there, as a stream can't be counted first.
     present = conform(spark.read.parquet(table_path(data_dir, "pnr_bookings")), "pnr_bookings")
     day = FE.elect_day_column(present)
     bookings = normalize_headers(stream_table(spark, data_dir, "pnr_bookings"))
     bookings = bookings.drop(*[c for c in S.DAY_CANDIDATES if c != day])
-    q = start_keyed_table(passenger_rollup_stream(bookings),
-                          f"{out_dir}/table", f"{out_dir}/checkpoint")
-    q.awaitTermination()
-    return read_keyed_table(spark, f"{out_dir}/table", list(S.KEY), PAX_VALUES, PAX_SCHEMA)
+    table = KeyedTable(spark, f"{out_dir}/table", list(S.KEY), PAX_SCHEMA)
+    table.start(passenger_rollup_stream(bookings), f"{out_dir}/checkpoint", merge_every=merge_every).awaitTermination()
+    return table.read()
 
 
-def run_delay_board(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_delay_board(spark: SparkSession, data_dir: str, out_dir: str, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Process the flight records available now, then return the maintained board."""
-    q = start_keyed_table(delay_board_stream(stream_table(spark, data_dir, "flight_legs")),
-                          f"{out_dir}/table", f"{out_dir}/checkpoint")
-    q.awaitTermination()
-    return read_keyed_table(spark, f"{out_dir}/table", ["flight_day"], BOARD_VALUES, BOARD_SCHEMA)
+    table = KeyedTable(spark, f"{out_dir}/table", ["flight_day"], BOARD_SCHEMA)
+    flights = stream_table(spark, data_dir, "flight_legs")
+    table.start(delay_board_stream(flights), f"{out_dir}/checkpoint", merge_every=merge_every).awaitTermination()
+    return table.read()

@@ -1,12 +1,13 @@
 """Plan properties that matter at scale: no Python UDF, no single-task window, pruned scans."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightops import schema as S
 from flightops.operators import features as FE
 from flightops.operators import model as M
 from flightops.operators.ranking import score_and_rank, with_bands, with_daily_zscore
-from flightops.plans import jobs
+from flightops.plans import departure_risk, jobs
 
 
 def executed(df) -> str:
@@ -49,3 +50,24 @@ def test_rows_of_a_day_stay_where_they_are(spark):
             assert out.count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_run_that_stops_leaves_the_one_before_whole(spark, small_dir, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    assert departure_risk.latest_run(spark, out) is None
+    first = departure_risk.run_departure_risk(spark, small_dir, out)
+    ranked = first.ranked.count()
+
+    def stop(*_):
+        raise RuntimeError("stopped between two writes")
+
+    monkeypatch.setattr(departure_risk.M, "save_model", stop)
+    with pytest.raises(RuntimeError, match="between two writes"):
+        departure_risk.run_departure_risk(spark, small_dir, out, lo=0.3)
+    monkeypatch.undo()
+    assert departure_risk.latest_run(spark, out) == first.out_dir
+    assert departure_risk.overall_passed(departure_risk.audit_stored_export(spark, f"{first.out_dir}/ranked"))
+    assert M.load_model(spark, f"{first.out_dir}/model").features == list(S.MODEL_FEATURES)
+    assert spark.read.parquet(f"{first.out_dir}/eda_metrics").count() == 1
+    second = departure_risk.run_departure_risk(spark, small_dir, out)
+    assert departure_risk.latest_run(spark, out) == second.out_dir != first.out_dir and second.ranked.count() == ranked
