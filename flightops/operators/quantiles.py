@@ -10,12 +10,13 @@ the counts below and above it say where to go on.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightops.session import shared_dir
+from flightops.session import Scratch
 
 #: Bins of a range in one pass.
 BINS = 1024
@@ -38,11 +39,10 @@ def column_quantiles(df: DataFrame, columns: list[str], qs: list[float], by: lis
     proportion. ``column`` and ``q`` are places in the given lists. Nulls and NaN don't count;
     a column of a group with nothing else has no rows. A null key is a group.
     """
-    spark, by = df.sparkSession, list(by)
+    scratch, by = Scratch(df.sparkSession, "quantiles"), list(by)
     keys = [f"__g{i}" for i in range(len(by))]
-    shared_dir(spark)
     # Every pass reads the rows again, so they are written once with only what is needed.
-    rows = df.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(columns)]).checkpoint()
+    rows = scratch.keep(df.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], *[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(columns)]), "rows")
     each = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(f"__c{i}").alias("x")) for i in range(len(columns))]))
     values = rows.select(*keys, each.alias("v")).select(*keys, "v.column", "v.x").where("x is not null and not isnan(x)")
 
@@ -52,9 +52,9 @@ def column_quantiles(df: DataFrame, columns: list[str], qs: list[float], by: lis
         F.struct(F.lit(i).alias("q"), (F.lit(float(q)) * (F.col("n") - 1)).alias("position"), F.col("near")[2 * i].alias("lo"), F.col("near")[2 * i + 1].alias("hi"))
         for i, q in enumerate(qs)]))
     ranges = first.select(*keys, "column", wanted.alias("w")).select(*keys, "column", "w.*")
-    # Days number at most 366 a year; other keys have no such bound.
+    # Days number at most 366 a year, so their ranges are broadcast and pass through the driver. Other keys have no such bound.
     small = all(isinstance(rows.schema[k].dataType, T.DateType) for k in keys)
-    while True:
+    for step in count():
         held = ranges.withColumnsRenamed({k: f"r{k}" for k in [*keys, "column"]})
         same = reduce(lambda a, k: a & F.col(k).eqNullSafe(F.col(f"r{k}")), keys, F.col("column") == F.col("rcolumn"))
         group = [*keys, "column", "q", "position"]
@@ -64,9 +64,17 @@ def column_quantiles(df: DataFrame, columns: list[str], qs: list[float], by: lis
         order = Window.partitionBy(*group).orderBy("bin")
         counted = bins.withColumns({"upto": F.sum("n").over(order), "after": F.lead("lo").over(order)})
         rank = F.floor("position")
-        ranges = counted.where((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank)).drop("bin", "n").checkpoint()
-        if ranges.where("lo < hi").isEmpty():
+        ranges = counted.where((F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank)).drop("bin", "n")
+        if small:
+            found = ranges.collect()
+            ranges = df.sparkSession.createDataFrame(found, ranges.schema)
+            done = all(r["lo"] == r["hi"] for r in found)
+        else:
+            ranges = scratch.keep(ranges, f"ranges-{step}")
+            done = ranges.where("lo < hi").isEmpty()
+        if done:
             break
+    scratch.drop("rows")
     # The value of the next rank is the same one again, or the least of the next bin.
     following = F.when(F.col("upto") > F.floor("position") + 1, F.col("lo")).otherwise(F.coalesce("after", "lo"))
     part = F.col("position") - F.floor("position")
