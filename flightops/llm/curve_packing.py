@@ -115,9 +115,15 @@ class ByteLevel(tiktoken.Encoding):
 
 def tokenizer(path: str, special: Mapping[str, int] = {}) -> ByteLevel:
     """The byte-level vocabulary in a file of ranks. Names of special tokens in a text are ordinary text unless they are given."""
+    return _tokenizer(path, tuple(sorted(special.items())))
+
+
+@cache
+def _tokenizer(path: str, special: tuple[tuple[str, int], ...]) -> ByteLevel:
+    """One tokenizer for all tasks of a process."""
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return ByteLevel(ranks, special)
+    return ByteLevel(ranks, dict(special))
 
 
 PIECES = T.StructType([
