@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from flightops import schema as S
 from flightops.operators.joins import null_safe_join
-from flightops.operators.ranking import check_quantiles
+from flightops.operators.ranking import check_quantiles, join_daily
 
 
 class AuditError(RuntimeError):
@@ -52,14 +52,16 @@ def audit_completeness(ranked: DataFrame, required=S.RANKED_COLUMNS) -> DataFram
 
 
 def audit_ranks(ranked: DataFrame, day: str = "dep_date", rank: str = "daily_rank") -> DataFrame:
-    """Per date: n minus the distinct ranks lying in 1..n (0 exactly when ranks are 1..n)."""
+    """Per date: n minus the distinct ranks lying in 1..n (0 exactly when ranks are 1..n).
+
+    Each task marks the ranks it sees in bitmaps, so only those are shuffled, and not the ranks.
+    """
     sizes = ranked.groupBy(day).agg(F.count(F.lit(1)).alias("__n"))
-    distinct = ranked.select(day, rank).distinct()
-    inside = null_safe_join(distinct, sizes, [day], "inner").groupBy(day, "__n").agg(
-        F.count_if(F.col(rank).between(F.lit(1), F.col("__n"))).alias("__ok")
-    )
-    violations = (F.col("__n") - F.col("__ok")).cast("bigint")
-    return inside.select(
+    inside = join_daily(ranked.select(day, rank), sizes, day).where(F.col(rank).between(F.lit(1), F.col("__n")))
+    bits = inside.groupBy(day, F.bitmap_bucket_number(rank).alias("__part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(rank)).alias("__bits"))
+    distinct = bits.groupBy(day).agg(F.sum(F.bitmap_count("__bits")).alias("__ok"))
+    violations = (F.col("__n") - F.coalesce("__ok", F.lit(0))).cast("bigint")
+    return null_safe_join(sizes, distinct, [day]).select(
         F.lit("ranks").alias("check"), F.date_format(day, "yyyy-MM-dd").alias("subject"),
         violations.alias("violations"), (violations == 0).alias("passed"),
     )

@@ -102,3 +102,12 @@ def test_departure_day_stands_in_for_a_missing_schedule(spark):
                                  "company_id string, flight_number long, scheduled_departure_date_local date, total_seats string")
     rows = valid_flights(conform(legs, "flight_legs")).collect()
     assert [(r["flight_number"], str(r["flight_day"]), r["total_seats"]) for r in rows] == [(1, "2026-03-05", 0.0)]
+
+
+def test_ranks_are_audited_by_day(spark):
+    # Made-up ranks: whole, one repeated, one beyond the end, none valid, and more than one bitmap holds.
+    days = {1: [3, 1, 2], 2: [1, 2, 2], 3: [1, 2, 4], 4: [None, 0, -5], 5: [*range(1, 40_001)], None: [1]}
+    rows = [(d and date(2026, 3, d), r) for d, ranks in days.items() for r in ranks]
+    found = AU.audit_ranks(spark.createDataFrame(rows, "dep_date date, daily_rank long").repartition(5)).collect()
+    assert {r["subject"]: (r["violations"], r["passed"]) for r in found} == {
+        "2026-03-01": (0, True), "2026-03-02": (1, False), "2026-03-03": (1, False), "2026-03-04": (3, False), "2026-03-05": (0, True), None: (0, True)}
