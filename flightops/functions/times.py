@@ -87,3 +87,14 @@ def seconds_between(start: Column, end: Column) -> Column:
     """
     days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
     return days * 86400 + _second_of_day(end) - _second_of_day(start)
+
+
+def to_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 to an NTZ time, free of the session time zone."""
+    minutes = F.unix_date(F.to_date(c)).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
+def from_micros(c: Column) -> Column:
+    """The NTZ time that lies ``c`` microseconds after 1970-01-01."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + c * F.expr("INTERVAL '0.000001' SECOND")

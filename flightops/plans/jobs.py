@@ -16,7 +16,7 @@ from flightops.functions.clock import clock_minutes as clock_minutes_of
 from flightops.functions.indicator import indicator
 from flightops.functions.times import day_key as day_of_column
 from flightops.functions.times import to_time
-from flightops.operators import bundle, conform, forecast, model, requests, smooth, stats
+from flightops.operators import bundle, conform, forecast, model, monitor, requests, smooth, station, stats
 from flightops.operators import features as FE
 from flightops.operators import sql_features as Q
 from flightops.operators.order_stats import with_global_position
@@ -102,6 +102,16 @@ def departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
                     "dep_delay_min", "is_high_delay")
 
 
+def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other departures of the station were due around each one, and how many overdue ones waited."""
+    return station.congestion(_flights(spark, data_dir))
+
+
+def turn_crew_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnaround crews for every turn, as few as each station and date needs."""
+    return station.crew_roster(_flights(spark, data_dir))
+
+
 # ---------------------------------------------------------------- rollups and joins
 
 def passenger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +340,17 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.score(feats, keep=("company_id", "flight_number", "dep_date"))
 
 
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature pushes every departure's delay risk up or down."""
+    feats = materialized_features(spark, data_dir)
+    return monitor.risk_drivers(feats, model.train_calibrated_model(feats))
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each date's model features have moved from the two weeks before it."""
+    return monitor.input_drift(_features(spark, data_dir))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|mean fold coefficient| per feature, written ordered by importance."""
     m = model.train_calibrated_model(materialized_features(spark, data_dir))
