@@ -4,6 +4,8 @@ Every date has a calibrated model of its own, of the same kind as ``model``'s. I
 training rows are those of the ``DAYS`` days before, and a row's fold follows from its day. The
 models of many dates are fitted together: a task reads each row once and adds it to the sums of
 all the models that it trains, so neither rows nor windows are copied or gathered.
+
+Further features can be put to trial beside the usual ones (``signals``, ``trial``).
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from flightops import schema as S
 from flightops.operators import model as M
 from flightops.operators.logistic import added_up, newton, row_sums
 from flightops.operators.quantiles import column_quantiles
+from flightops.operators.features import LEG_KEY
+from flightops.operators.joins import null_safe_join
 from flightops.operators.ranking import join_daily, with_bands, with_daily_rank
 
 DAYS = 14
@@ -56,12 +60,12 @@ def _medians(inputs: DataFrame, features: list[str]) -> dict[str, dict[int, floa
     return out
 
 
-def pasts(inputs: DataFrame) -> dict[int, Past]:
+def pasts(inputs: DataFrame, names: tuple[str, ...] = S.MODEL_FEATURES) -> dict[int, Past]:
     """The past of each date that has rows, if all its folds hold both labels. Dates are days from 1970-01-01.
 
     One row a date reaches the driver, and windows are put together from these.
     """
-    some = list(S.CONTINUOUS_FEATURES)
+    some = [c for c in names if c not in S.BINARY_FEATURES]
     moments = [f(c).alias(f"{k}_{c}") for c in some for k, f in (("n", F.count), ("m", F.avg), ("v", F.var_pop))]
     daily = {r["day"]: r for r in inputs.groupBy("day").agg(F.count("*").alias("rows"), F.sum("label").alias("high"), *moments).collect()}
     # Only features with missing values need a fill value.
@@ -75,8 +79,8 @@ def pasts(inputs: DataFrame) -> dict[int, Past]:
             low[r["day"] % M.N_FOLDS] += r["rows"] - r["high"]
         if min(*high, *low) == 0:
             continue
-        fill, mean, sd = (np.full(len(S.MODEL_FEATURES), v, float) for v in (0, 0, 1))
-        for i, c in enumerate(S.MODEL_FEATURES):
+        fill, mean, sd = (np.full(len(names), v, float) for v in (0, 0, 1))
+        for i, c in enumerate(names):
             if c not in some:
                 continue
             n, m, v = (np.array([r[f"{k}_{c}"] or 0.0 for r in before], float) for k in "nmv")
@@ -91,12 +95,12 @@ def pasts(inputs: DataFrame) -> dict[int, Past]:
 Trains = Callable[[int, int, np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
-def _sums(inputs: DataFrame, trains: Trains, now: dict[int, np.ndarray]) -> dict[int, tuple]:
+def _sums(inputs: DataFrame, names: tuple[str, ...], trains: Trains, now: dict[int, np.ndarray]) -> dict[int, tuple]:
     """Sums of all models at the coefficients ``now``; ``trains`` gives the models that rows of a day train for a date."""
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for rows in batches:
-            x, y, days = rows[list(S.MODEL_FEATURES)].to_numpy(float), rows["label"].to_numpy(float), rows["day"].to_numpy()
+            x, y, days = rows[list(names)].to_numpy(float), rows["label"].to_numpy(float), rows["day"].to_numpy()
             for day in np.unique(days).tolist():
                 mine = days == day
                 for date in range(day + 1, day + DAYS + 1):
@@ -108,10 +112,10 @@ def _sums(inputs: DataFrame, trains: Trains, now: dict[int, np.ndarray]) -> dict
     return added_up(inputs.mapInPandas(reduce, "model int, term int, value double"), len(next(iter(now.values()))))
 
 
-def _fit(inputs: DataFrame, past: dict[int, Past]) -> Iterator[tuple]:
+def _fit(inputs: DataFrame, past: dict[int, Past], names: tuple[str, ...]) -> Iterator[tuple]:
     """Rows of ``MODELS``, with the scaling of features worked into the coefficients."""
     k = M.N_FOLDS
-    names = [(date, fold) for date in past for fold in range(k)]
+    pairs = [(date, fold) for date in past for fold in range(k)]
 
     def others(date, day, x, y):
         if date in past:
@@ -121,10 +125,10 @@ def _fit(inputs: DataFrame, past: dict[int, Past]) -> Iterator[tuple]:
                     yield date * k + fold, design, y
 
     start = {}
-    for date, fold in names:
+    for date, fold in pairs:
         high, low = (np.delete(n, fold).sum() for n in (past[date].high, past[date].low))
-        start[date * k + fold] = np.r_[np.log((high + 0.5) / (low + 0.5)), np.zeros(len(S.MODEL_FEATURES))]
-    models = newton(lambda now: _sums(inputs, others, now), start, np.r_[0.0, np.ones(len(S.MODEL_FEATURES))])
+        start[date * k + fold] = np.r_[np.log((high + 0.5) / (low + 0.5)), np.zeros(len(names))]
+    models = newton(lambda now: _sums(inputs, names, others, now), start, np.r_[0.0, np.ones(len(names))])
 
     def held_out(date, day, x, y):
         if date in past:
@@ -133,8 +137,8 @@ def _fit(inputs: DataFrame, past: dict[int, Past]) -> Iterator[tuple]:
             margin = past[date].design(x) @ models[date * k + fold]
             yield date * k + fold, np.column_stack([np.ones(len(x)), margin]), np.where(y == 1, (high + 1) / (high + 2), 1 / (low + 2))
 
-    start = {date * k + fold: np.array([np.log((past[date].high[fold] + 1) / (past[date].low[fold] + 1)), 0.0]) for date, fold in names}
-    curves = newton(lambda now: _sums(inputs, held_out, now), start, np.zeros(2))
+    start = {date * k + fold: np.array([np.log((past[date].high[fold] + 1) / (past[date].low[fold] + 1)), 0.0]) for date, fold in pairs}
+    curves = newton(lambda now: _sums(inputs, names, held_out, now), start, np.zeros(2))
     for date, p in past.items():
         folds = []
         for fold in range(k):
@@ -145,9 +149,9 @@ def _fit(inputs: DataFrame, past: dict[int, Past]) -> Iterator[tuple]:
         yield np.datetime64(date, "D").item(), p.fill.tolist(), folds
 
 
-def _probability() -> Column:
+def _probability(names: tuple[str, ...]) -> Column:
     """The mean of the calibrated fold probabilities, from the features and the model of the row's date."""
-    x = F.array(*[F.coalesce(F.col(f"x.{c}"), F.col("fills")[i]) for i, c in enumerate(S.MODEL_FEATURES)])
+    x = F.array(*[F.coalesce(F.col(f"x.{c}"), F.col("fills")[i]) for i, c in enumerate(names)])
 
     def one(fold: Column) -> Column:
         margin = F.aggregate(F.zip_with(fold["slopes"], x, lambda a, b: a * b), fold["intercept"], lambda a, b: a + b)
@@ -156,28 +160,33 @@ def _probability() -> Column:
     return F.aggregate(F.transform("folds", one), F.lit(0.0), lambda a, b: a + b) / M.N_FOLDS
 
 
-def day_ahead_scores(features: DataFrame) -> DataFrame:
+def day_ahead_scores(features: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
     """Feature rows with ``score_raw``, the chance of a high delay as forecast before the day began.
 
+    ``further`` names continuous columns that the models take as features too. One without any
+    value in the days before a date has no effect on that date's scores.
+
     ``features`` is read in several passes and should be a stored table. Dates without both
     labels in every fold of the days before have no forecast, and their rows are left out.
     """
     spark = features.sparkSession
-    inputs = M.model_inputs(features, ("dep_date",)).where("dep_date is not null").withColumn("day", F.unix_date("dep_date")).drop("dep_date")
+    names = (*S.MODEL_FEATURES, *further)
+    features = features.withColumns({c: F.col(c).cast("double") for c in further})
+    inputs = M.model_inputs(features, ("dep_date", *further)).where("dep_date is not null").withColumn("day", F.unix_date("dep_date")).drop("dep_date")
     inputs = inputs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        past, models = pasts(inputs), []
+        past, models = pasts(inputs, names), []
         dates = sorted(past)
         for at in range(0, len(dates), TOGETHER):
             some = dates[at : at + TOGETHER]
-            models += _fit(inputs.where(F.col("day").between(some[0] - DAYS, some[-1] - 1)), {d: past[d] for d in some})
+            models += _fit(inputs.where(F.col("day").between(some[0] - DAYS, some[-1] - 1)), {d: past[d] for d in some}, names)
     finally:
         inputs.unpersist()
     known = spark.createDataFrame(models, MODELS).withColumn("forecast", F.lit(True))
     # The model's input rules hold for the rows to be scored too.
-    row = M.model_inputs(features.select(F.struct(*features.columns).alias("row"), "dep_date", *S.MODEL_FEATURES, S.LABEL), ("row", "dep_date"))
-    row = row.select("row", "dep_date", F.struct(*S.MODEL_FEATURES).alias("x"))
-    return join_daily(row, known, "dep_date").where("forecast").select("row.*", _probability().alias("score_raw"))
+    row = M.model_inputs(features.select(F.struct(*features.columns).alias("row"), "dep_date", *names, S.LABEL), ("row", "dep_date", *further))
+    row = row.select("row", "dep_date", F.struct(*names).alias("x"))
+    return join_daily(row, known, "dep_date").where("forecast").select("row.*", _probability(names).alias("score_raw"))
 
 
 def triage(scored: DataFrame, lo: float = 0.2, hi: float = 0.7, short_turn: float = 15, many_transfers: float = 0.3) -> DataFrame:
@@ -234,3 +243,37 @@ def backtest(features: DataFrame, scored: DataFrame) -> DataFrame:
     quality = scored.groupBy("dep_date").agg(F.avg("score_raw").alias("mean_score"), F.avg(error * error).alias("brier"))
     return (daily.join(past, "dep_date", "left").join(quality, "dep_date", "left").join(roc_areas(scored), "dep_date", "left")
             .select("dep_date", "departures", "high_delays", F.coalesce("training_rows", F.lit(0)).alias("training_rows"), "mean_score", "brier", "roc_auc"))
+
+
+#: Features on trial: others due around the same time, and the flight's own recent delays.
+SIGNALS = ("due_nearby", "late_record")
+
+
+def late_records(history: DataFrame, late: float = 15) -> DataFrame:
+    """Per carrier, flight number and date, the share of the flight's departures in the ``DAYS`` days before that were late.
+
+    Dates without such departures have no row. History is counted by flight and day before the days are spread.
+    """
+    known = history.where("dep_delay is not null and fl_date is not null")
+    daily = known.groupBy(F.col("mkt_unique_carrier").alias("company_id"), F.col("flight_num").cast("bigint").alias("flight_number"), "fl_date").agg(
+        F.count("*").alias("flown"), F.count_if(F.col("dep_delay") >= late).alias("late"))
+    dates = F.explode(F.sequence(F.date_add("fl_date", 1), F.date_add("fl_date", DAYS))).alias("dep_date")
+    return (daily.select("company_id", "flight_number", dates, "flown", "late").groupBy("company_id", "flight_number", "dep_date")
+            .agg((F.sum("late") / F.sum("flown")).alias("late_record")))
+
+
+def with_signals(features: DataFrame, crowding: DataFrame, history: DataFrame) -> DataFrame:
+    """Feature rows, which carry their ``sched_ts``, with the columns ``SIGNALS``.
+
+    ``crowding`` has a row for each departure, with ``due_nearby``. Null keys match in it, but name no flight in ``history``.
+    """
+    crowded = null_safe_join(features, crowding.select(*LEG_KEY, "due_nearby"), list(LEG_KEY))
+    return crowded.join(late_records(history), ["company_id", "flight_number", "dep_date"], "left").select(*features.columns, *SIGNALS)
+
+
+def trial(features: DataFrame, usual: DataFrame, new: DataFrame) -> DataFrame:
+    """Per date, how good the usual forecasts and those with ``SIGNALS`` were; null where there were none."""
+    known = features.groupBy("dep_date").agg(F.count("late_record").alias("with_record"))
+    before = backtest(features, usual).select("dep_date", "departures", "brier", "roc_auc")
+    after = backtest(features, new).select("dep_date", F.col("brier").alias("new_brier"), F.col("roc_auc").alias("new_roc_auc"))
+    return before.join(known, "dep_date").join(after, "dep_date").select("dep_date", "departures", "with_record", "brier", "roc_auc", "new_brier", "new_roc_auc")

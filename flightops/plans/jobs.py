@@ -394,6 +394,16 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(*_forecasts(spark, data_dir))
 
 
+def signal_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-ahead forecasts with and without airport congestion and each flight's delay record, compared per date."""
+    shared_dir(spark)
+    inputs = _inputs(spark, data_dir)
+    feats = FE.flight_day_features(inputs, (S.SCHEDULE_COLUMN,)).withColumnRenamed(S.SCHEDULE_COLUMN, "sched_ts")
+    feats = forecast.with_signals(feats, station.congestion(inputs.flights), read_raw(spark, data_dir, "ontime_history")).checkpoint(eager=True)
+    usual, new = (forecast.day_ahead_scores(feats, further).checkpoint(eager=True) for further in ((), forecast.SIGNALS))
+    return forecast.trial(feats, usual, new)
+
+
 # ---------------------------------------------------------------- the whole run
 
 def departure_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from test_model import newton
 
 from flightops import schema as S
 from flightops.operators import forecast
+from flightops.plans import jobs
 
 FIRST = datetime.date(2026, 3, 2)
 
@@ -36,12 +37,18 @@ def scored(features):
     return forecast.day_ahead_scores(features).cache()
 
 
-def test_scores_match_a_fit_in_memory(features, scored):
+@pytest.mark.parametrize("further", [(), ("busy", "never")])
+def test_scores_match_a_fit_in_memory(features, scored, further):
     date = FIRST + datetime.timedelta(15)
+    if further:
+        # The second column has values on the last date only, so it must not count.
+        busy = F.when(F.col("flight_number") != 3, F.col("flight_number") * F.dayofmonth("dep_date") % 7)
+        features = features.withColumns({"busy": busy, "never": F.when(F.col("dep_date") == date, 5.0)}).cache()
+        scored = forecast.day_ahead_scores(features, further)
     table = features.toPandas()
     past = table[(table["dep_date"] < date) & (table["dep_date"] >= date - datetime.timedelta(14))]
     now = table[table["dep_date"] == date]
-    some = list(S.CONTINUOUS_FEATURES)
+    some = [*S.CONTINUOUS_FEATURES, *further[:1]]
 
     def design(rows):
         known = past[some].astype(float)
@@ -80,3 +87,22 @@ def test_briefing_and_routes(scored):
     assert {(r["n"], r["last"]) for r in by_day} == {(4, 20)}
     route = forecast.difficult_routes(briefing).first()
     assert route["departures"] == briefing.count() and route["difficult"] == 4 * route["days"] == 4 * route["difficult_days"]
+
+
+def test_late_records_look_back_two_weeks(spark):
+    day = lambda n: FIRST + datetime.timedelta(n)
+    history = spark.createDataFrame([("C", 1, day(0), 20.0), ("C", 1, day(0), 14.9), ("C", 1, day(5), 15.0), ("C", 1, day(6), None), ("C", 2, day(0), -3.0)],
+                                    "mkt_unique_carrier string, flight_num long, fl_date date, dep_delay double")
+    got = {(r["flight_number"], r["dep_date"]): r["late_record"] for r in forecast.late_records(history).collect()}
+    want = {(1, day(n)): 1 / 2 if n < 6 else 2 / 3 if n < 15 else 1.0 for n in range(1, 20)} | {(2, day(n)): 0.0 for n in range(1, 15)}
+    assert got == pytest.approx(want)
+
+
+def test_trial_compares_both_forecasts(spark, odd_dir):
+    got = {r["dep_date"]: r for r in jobs.signal_trial(spark, odd_dir).collect()}
+    usual = {r["dep_date"]: r for r in jobs.forecast_backtest(spark, odd_dir).collect()}
+    assert got.keys() == usual.keys() and any(r["with_record"] for r in got.values())
+    for date, r in got.items():
+        assert r["departures"] == usual[date]["departures"] >= r["with_record"]
+        assert (r["brier"], r["roc_auc"]) == (pytest.approx(usual[date]["brier"]), pytest.approx(usual[date]["roc_auc"]))
+        assert (r["new_brier"] is None) == (r["brier"] is None)
