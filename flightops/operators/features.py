@@ -173,30 +173,27 @@ _ROLLUP_MEASURES = (
 )
 
 
+def laid_out(df: DataFrame, measures: dict[str, Column]) -> tuple[list[Column], list[Column]]:
+    """The designator of a child table and its measures in the shared layout (others null)."""
+    designator = [_col_or_null(df, c, t).alias(c) for c, t in zip(S.DESIGNATOR, ("string", "bigint"))]
+    return designator, [measures.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in _ROLLUP_MEASURES]
+
+
 def _contribution(df: DataFrame, day: Column, measures: dict[str, Column]) -> DataFrame:
-    """Project a child table to key plus the shared measure layout (others null)."""
-    cols = [
-        _col_or_null(df, "company_id", "string").alias("company_id"),
-        _col_or_null(df, "flight_number", "bigint").alias("flight_number"),
-        day.alias("flight_day"),
-    ]
-    for name, dtype in _ROLLUP_MEASURES:
-        value = measures.get(name, F.lit(None))
-        cols.append(value.cast(dtype).alias(name))
-    return df.select(*cols).where(F.col("flight_day").isNotNull())
+    """Project a child table to key plus the shared measure layout."""
+    designator, values = laid_out(df, measures)
+    return df.select(*designator, day.alias("flight_day"), *values).where(F.col("flight_day").isNotNull())
+
+
+def booking_measures(bookings: DataFrame) -> dict[str, Column]:
+    """What one booking adds: passenger count 1 and the four indicators."""
+    named = ("basic_economy_pax", "is_child_count", "lap_child_count", "stroller_users")
+    return {"total_pax": F.lit(1)} | {c: measure(bookings, "pnr_bookings", c) for c in named}
 
 
 def booking_contribution(bookings: DataFrame) -> DataFrame:
-    """One row per booking with a known day: passenger count 1 and the four indicators."""
-    day = day_of(bookings, elect_day_column(bookings))
-    t = "pnr_bookings"
-    return _contribution(bookings, day, {
-        "total_pax": F.lit(1),
-        "basic_economy_pax": measure(bookings, t, "basic_economy_pax"),
-        "is_child_count": measure(bookings, t, "is_child_count"),
-        "lap_child_count": measure(bookings, t, "lap_child_count"),
-        "stroller_users": measure(bookings, t, "stroller_users"),
-    })
+    """One row per booking with a known day."""
+    return _contribution(bookings, day_of(bookings, elect_day_column(bookings)), booking_measures(bookings))
 
 
 def bag_measures(bags: DataFrame) -> tuple[Column, Column]:
@@ -244,7 +241,7 @@ def remark_counts_by_designator(remarks: DataFrame) -> DataFrame:
     ).groupBy(*S.DESIGNATOR).agg(F.count(F.lit(1)).alias("remarks"))
 
 
-def _sum_measures() -> list[Column]:
+def sum_measures() -> list[Column]:
     return [F.sum(name).alias(name) for name, _ in _ROLLUP_MEASURES]
 
 
@@ -267,14 +264,17 @@ def flight_day_rollup(inputs: Inputs) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    rollup = union.groupBy(*S.KEY).agg(*_sum_measures())
-    if inputs.remarks is not None and not dated:
-        counts = remark_counts_by_designator(inputs.remarks)
-        rollup = null_safe_join(rollup, counts, list(S.DESIGNATOR)).withColumn(
-            "ssr_count",
-            F.when(F.col("total_pax").isNotNull(), F.col("remarks")),
-        ).drop("remarks")
-    return rollup
+    undated = remark_counts_by_designator(inputs.remarks) if inputs.remarks is not None and not dated else None
+    return key_totals(union, undated)
+
+
+def key_totals(contributions: DataFrame, undated: DataFrame | None) -> DataFrame:
+    """Contributions summed by flight-day key; ``undated`` remark counts go to every booking day of their designator."""
+    rollup = contributions.groupBy(*S.KEY).agg(*sum_measures())
+    if undated is None:
+        return rollup
+    return null_safe_join(rollup, undated, list(S.DESIGNATOR)).withColumn(
+        "ssr_count", F.when(F.col("total_pax").isNotNull(), F.col("remarks"))).drop("remarks")
 
 
 def _empty_rollup(like: DataFrame) -> DataFrame:
@@ -342,12 +342,15 @@ def _ratio(num: str | Column, den: str | Column, clip: bool = True) -> Column:
 
 def joined_flights(inputs: Inputs, carry: tuple[str, ...] = ()) -> DataFrame:
     """Valid departures left-joined to the key-level rollup and the airport flag."""
-    flights = with_departure_delay(with_turn_slack(with_calendar(valid_flights(inputs.flights, carry))))
-    joined = null_safe_join(flights, flight_day_rollup(inputs), list(S.KEY))
-    if inputs.airports is not None:
-        lookup = broadcast_if_small(
-            airport_flags(inputs.airports).select("station_code", "is_international")
-        )
+    return join_lookups(valid_flights(inputs.flights, carry), flight_day_rollup(inputs), inputs.airports)
+
+
+def join_lookups(valid: DataFrame, rollup: DataFrame, airports: DataFrame | None) -> DataFrame:
+    """Valid departures with what follows from their times, their key's totals and their airport's flag."""
+    flights = with_departure_delay(with_turn_slack(with_calendar(valid)))
+    joined = null_safe_join(flights, rollup, list(S.KEY))
+    if airports is not None:
+        lookup = broadcast_if_small(airport_flags(airports).select("station_code", "is_international"))
         joined = null_safe_join(
             joined, lookup, [("scheduled_arrival_station_code", "station_code")]
         )
@@ -378,7 +381,12 @@ def with_ratios(df: DataFrame) -> DataFrame:
 
 def flight_day_features(inputs: Inputs, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column feature table, one row per valid departure (repeats kept)."""
-    return with_ratios(with_default_counts(joined_flights(inputs, carry))).select(*carry, *S.FEATURE_COLUMNS)
+    return feature_columns(joined_flights(inputs, carry), carry)
+
+
+def feature_columns(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Joined departures as rows of the feature table."""
+    return with_ratios(with_default_counts(joined)).select(*carry, *S.FEATURE_COLUMNS)
 
 
 # ---------------------------------------------------------------- standalone rollups

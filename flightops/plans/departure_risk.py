@@ -52,8 +52,15 @@ def run_departure_risk(spark: SparkSession, data_dir: str, out_dir: str, lo: flo
     lo, hi = check_quantiles(lo, hi)
     inputs = load_inputs(spark, data_dir, required=("flight_legs",))
     gaps = schema_gap_report(spark, inputs.raw, inputs.absent)
+    return publish_outputs(spark, FE.flight_day_features(inputs), out_dir, {"schema_gaps": gaps}, lo, hi, seed, tolerance)
+
+
+def publish_outputs(spark: SparkSession, features: DataFrame, out_dir: str, beside: dict[str, DataFrame], lo: float = 0.2,
+                    hi: float = 0.7, seed: int = M.DEFAULT_SEED, tolerance: float = 0.05, with_features: bool = False) -> RunResult:
+    """From the feature table to audited outputs, which become current together with the tables ``beside`` them."""
+    lo, hi = check_quantiles(lo, hi)
     shared_dir(spark)
-    features = FE.flight_day_features(inputs).checkpoint(eager=True)
+    features = features.checkpoint(eager=True)
     if features.isEmpty():
         raise ValueError("no feature rows: nothing to score")
     metrics = ST.eda_metrics(features)
@@ -64,7 +71,8 @@ def run_departure_risk(spark: SparkSession, data_dir: str, out_dir: str, lo: flo
     if failed := failures(checks):
         raise AuditError(f"audit failed, nothing written: {failed}")
     folder = releases.new_folder(out_dir)
-    gaps.write.parquet(f"{folder}/schema_gaps")
+    for name, table in (beside | ({"features": features} if with_features else {})).items():
+        table.write.parquet(f"{folder}/{name}")
     metrics.write.parquet(f"{folder}/eda_metrics")
     importance_table(spark, model).coalesce(1).orderBy(F.col("abs_coef").desc_nulls_last()) \
         .write.option("header", True).csv(f"{folder}/feature_importance")

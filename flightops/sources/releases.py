@@ -53,3 +53,10 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for those that the caller has written itself."""
     p, fs = _path(spark, folder)
     fs.delete(p, True)
+
+
+def files(spark: SparkSession, folder: str) -> dict[tuple[str, int, int], str]:
+    """Paths of the visible files in a folder by name (as in a URI), size and time of change in milliseconds."""
+    p, fs = _path(spark, folder)
+    found = [s for s in (fs.listStatus(p) if fs.exists(p) else []) if s.isFile() and not s.getPath().getName().startswith((".", "_"))]
+    return {(s.getPath().toUri().toString().rsplit("/", 1)[1], s.getLen(), s.getModificationTime()): s.getPath().toString() for s in found}

@@ -35,7 +35,7 @@ def input_bytes(df: DataFrame) -> int:
     conf = sc._jsc.hadoopConfiguration()
     total = 0
     for f in df.inputFiles():
-        p = sc._jvm.org.apache.hadoop.fs.Path(f)
+        p = sc._jvm.org.apache.hadoop.fs.Path(sc._jvm.java.net.URI(f))
         total += p.getFileSystem(conf).getFileStatus(p).getLen()
     return total
 
