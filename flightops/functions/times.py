@@ -63,7 +63,8 @@ def to_time(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return c
     if isinstance(dtype, T.TimestampType):
-        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+        # Local time would give two moments the same name when clocks go back.
+        return from_micros(F.unix_micros(c))
     if isinstance(dtype, T.DateType):
         return c.cast("timestamp_ntz")
     return F.lit(None).cast("timestamp_ntz")

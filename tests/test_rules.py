@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightops.functions.clock import clock_minutes
 from flightops.functions.indicator import indicator
 from flightops.functions.names import normalize_names, snake_case
-from flightops.functions.times import day_key, parse_time_text
+from flightops.functions.times import day_key, from_micros, parse_time_text, to_micros, to_time
 from pyspark.sql import types as T
 
 
@@ -67,3 +67,10 @@ def test_clock_rule(spark, text, minutes):
 def test_half_even_rounding(spark):
     got = [r[0] for r in one_column(spark, [0.5, 1.5, 2.5], "double").select(F.bround("v").cast("bigint")).collect()]
     assert got == [0, 2, 2]
+
+
+def test_moments_stay_apart_when_clocks_go_back(spark):
+    moments = spark.sql("SELECT explode(array(timestamp '2026-11-01 06:30:00Z', timestamp '2026-11-01 07:30:00.25Z', NULL)) AS t")
+    rows = moments.select(to_time(F.col("t"), moments.schema["t"].dataType).alias("t")).select("t", from_micros(to_micros(F.col("t"))).alias("again")).collect()
+    assert [r["t"] for r in rows] == [datetime.datetime(2026, 11, 1, 6, 30), datetime.datetime(2026, 11, 1, 7, 30, 0, 250000), None]
+    assert all(r["t"] == r["again"] for r in rows)
