@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,22 +34,26 @@ def header_report(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFram
 
 # ---------------------------------------------------------------- type vote
 
-def _vote_aggs(c: str) -> list:
+#: What the vote counts in a text column: filled texts, numbers, numbers that aren't integers, times, and times that aren't plain dates.
+COUNTS = ("filled", "numbers", "decimals", "times", "clocks")
+
+
+def text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def column_counts(c: str) -> Column:
+    """The ``COUNTS`` of a text column, as an array; those of parts of a table add up."""
     t = strip_ws(F.col(c))
     filled = F.col(c).isNotNull() & (F.length(t) > 0)
     is_num = t.rlike(NUMBER_PATTERN)
     is_time = parse_time_text(F.col(c)).isNotNull() | parse_date_text(F.col(c)).isNotNull()
-    return [
-        F.count_if(filled).alias(f"f__{c}"),
-        F.count_if(is_num).alias(f"n__{c}"),
-        F.count_if(is_num & ~is_integer_text(F.col(c))).alias(f"nd__{c}"),
-        F.count_if(is_time).alias(f"t__{c}"),
-        F.count_if(is_time & ~t.rlike(DATE_TEXT_PATTERN)).alias(f"tt__{c}"),
-    ]
+    found = (filled, is_num, is_num & ~is_integer_text(F.col(c)), is_time, is_time & ~t.rlike(DATE_TEXT_PATTERN))
+    return F.array(*[F.count_if(x) for x in found])
 
 
-def vote_types(df: DataFrame) -> list[tuple[str, float, float, str]]:
-    """(column, number_share, time_share, inferred) for every string column, in one aggregate.
+def elect_type(total: int, counts: list[int]) -> tuple[float, float, str]:
+    """(number_share, time_share, inferred) of a column with these ``COUNTS`` among ``total`` rows.
 
     Numeric if at least 80% of all rows (nulls counted) spell numbers, else
     time likewise, else text; a column whose every non-null, non-empty value
@@ -57,27 +61,22 @@ def vote_types(df: DataFrame) -> list[tuple[str, float, float, str]]:
     bigint when every parsing value is an integer, times are dates when every
     parsing value is a plain date.
     """
-    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    filled, numbers, decimals, times, clocks = counts
+    ns, ts = (numbers / total, times / total) if total else (0.0, 0.0)
+    if (filled > 0 and numbers == filled) or ns >= NUMERIC_SHARE:
+        return ns, ts, "double" if decimals > 0 else "bigint"
+    if (filled > 0 and times == filled) or ts >= TIME_SHARE:
+        return ns, ts, "timestamp" if clocks > 0 else "date"
+    return ns, ts, "string"
+
+
+def vote_types(df: DataFrame) -> list[tuple[str, float, float, str]]:
+    """(column, number_share, time_share, inferred) for every string column, in one aggregate."""
+    cols = text_columns(df)
     if not cols:
         return []
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in cols:
-        aggs += _vote_aggs(c)
-    r = df.agg(*aggs).first()
-    total = r["__rows"]
-    out = []
-    for c in cols:
-        filled, num, num_dec, tim, tim_ts = (r[f"f__{c}"], r[f"n__{c}"], r[f"nd__{c}"], r[f"t__{c}"], r[f"tt__{c}"])
-        ns = num / total if total else 0.0
-        ts = tim / total if total else 0.0
-        if (filled > 0 and num == filled) or ns >= NUMERIC_SHARE:
-            kind = "double" if num_dec > 0 else "bigint"
-        elif (filled > 0 and tim == filled) or ts >= TIME_SHARE:
-            kind = "timestamp" if tim_ts > 0 else "date"
-        else:
-            kind = "string"
-        out.append((c, float(ns), float(ts), kind))
-    return out
+    total, *counts = df.agg(F.count("*"), *[column_counts(c) for c in cols]).first()
+    return [(c, *elect_type(total, n)) for c, n in zip(cols, counts)]
 
 
 def convert(c: str, kind: str):
@@ -96,7 +95,11 @@ def convert(c: str, kind: str):
 
 def infer_types(df: DataFrame) -> DataFrame:
     """The table with its text columns converted to their voted types."""
-    kinds = {c: k for c, _, _, k in vote_types(df)}
+    return convert_columns(df, {c: k for c, _, _, k in vote_types(df)})
+
+
+def convert_columns(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """The table with the columns in ``kinds`` converted to these types."""
     return df.select(*[convert(c, kinds[c]) if c in kinds else F.col(c) for c in df.columns])
 
 

@@ -115,8 +115,7 @@ def with_folds(df: DataFrame, label: str = "label", seed: int = DEFAULT_SEED, k:
     """Assign folds 0..k-1, balanced within each label, from a seeded shuffle.
 
     Rows are ordered within their label by a seeded hash of their content,
-    numbered 1..n (``rank_within`` stays distributed for a huge label group)
-    and dealt round-robin, so fold sizes within a label differ by at most one
+    numbered 1..n and dealt round-robin, so fold sizes within a label differ by at most one
     and the assignment does not depend on partitioning. A label with fewer
     than ``k`` rows fails, and so does one of 0 and 1 that no row has.
     """
@@ -128,7 +127,7 @@ def with_folds(df: DataFrame, label: str = "label", seed: int = DEFAULT_SEED, k:
     cols = content or df.columns
     h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
     hashed = df.withColumn("__h", h)
-    ranked = rank_within(hashed, [label], [F.col("__h").asc()], "__r", largest=max(counts.values()))
+    ranked = rank_within(hashed, [label], [F.col("__h").asc()], "__r")
     return ranked.withColumn("fold", ((F.col("__r") - 1) % k).cast("int")).drop("__h", "__r")
 
 

@@ -1,12 +1,10 @@
-"""Order statistics that stay distributed when one group is huge.
-
-A window partitioned by a group sends the whole group to one task. That is
-fine for ordinary groups but not for a hot one (one day, one label), so these
-helpers first measure the largest group and only use a window below a limit.
-Above it they rank with one range-partitioned global sort: range partitioning
-splits even a single group over many tasks, each task numbers its rows, and
-small per-partition offsets (one row per partition) turn local numbers into
-global positions. Exact quantiles are found by counting, without any sort.
+"""Order statistics that stay distributed however large one group is.
+
+A window partitioned by a group would send a whole day or label to one task. Here rows are
+range-partitioned by group and order instead, which splits a single group over many tasks, even
+where all its rows tie. Each task numbers its rows, and counts by group and range (no more than
+there are groups and tasks) turn these numbers into ranks. Exact quantiles are found by counting,
+without any sort.
 """
 
 from __future__ import annotations
@@ -14,82 +12,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.operators.joins import null_safe_join
 from flightops.operators.quantiles import column_quantiles
 
-# A group of at most this many rows may be ranked inside one window task.
-WINDOW_GROUP_LIMIT = 5_000_000
-
 _LOCAL_BITS = 33
 
 
-def largest_group(df: DataFrame, group_cols) -> int:
-    """Rows in the largest group (the whole table when there are no group columns)."""
-    if not group_cols:
-        return df.count()
-    row = df.groupBy(*group_cols).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
-
+def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows in the total order ``order``: __part is the range of a row and __local grows within it.
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+    The result is checkpointed, so every later use sees the same numbering, even after a lost executor.
+    """
     from flightops.session import shared_dir
 
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Tied rows may lie in different ranges.
+    tie = F.col("__tie")
+    return (df.withColumn("__tie", F.monotonically_increasing_id())
+            .repartitionByRange(*order, tie).sortWithinPartitions(*order, tie)
+            .withColumn("__m", F.monotonically_increasing_id())
+            .withColumn("__part", F.shiftright("__m", _LOCAL_BITS))
+            .withColumn("__local", F.col("__m").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+            .drop("__tie", "__m").checkpoint())
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 0-based position in the total order ``order`` (ties broken arbitrarily).
+def _rows_before(keys: list[str]) -> Column:
+    """Rows of the same keys in earlier ranges."""
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("__n").over(earlier), F.lit(0))
 
-    One range-partitioned sort; the numbered result is checkpointed so every
-    later use sees the same numbering, even after a lost executor.
-    """
-    spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    tie = F.col("__tie")
-    numbered = (
-        df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(parts, *order, tie)
-        .sortWithinPartitions(*order, tie)
-        .withColumn("__m", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright("__m", _LOCAL_BITS))
-        .withColumn("__local", F.col("__m").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("__tie", "__m")
-    )
-    numbered = _checkpoint(numbered)
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"),
-    ).fillna(0, subset=["__offset"])
-    return numbered.join(F.broadcast(offsets), "__part").withColumn(
-        name, F.col("__offset") + F.col("__local")
-    ).drop("__part", "__local", "__offset")
-
-
-def rank_within(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    name: str = "rank",
-    limit: int = WINDOW_GROUP_LIMIT,
-    largest: int | None = None,
-) -> DataFrame:
-    """1..n within each group by ``order`` (row_number semantics; nulls form a group).
-
-    ``largest`` may pass a known size of the largest group to skip measuring it.
-    """
-    if (largest if largest is not None else largest_group(df, group_cols)) <= limit:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    keyed = [F.col(g).asc_nulls_first() for g in group_cols]
-    pos = with_global_position(df, keyed + order, "__pos")
-    starts = pos.groupBy(*group_cols).agg(F.min("__pos").alias("__start"))
-    from flightops.operators.joins import null_safe_join
-
-    return null_safe_join(pos, starts, list(group_cols), "inner").withColumn(
-        name, (F.col("__pos") - F.col("__start") + 1).cast("bigint")
-    ).drop("__pos", "__start")
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 0-based position in the total order ``order`` (ties broken arbitrarily)."""
+    rows = _in_ranges(df, order)
+    before = rows.groupBy("__part").agg(F.count("*").alias("__n")).select("__part", _rows_before([]).alias("__before"))
+    return (rows.join(F.broadcast(before), "__part").withColumn(name, F.col("__before") + F.col("__local"))
+            .drop("__part", "__local", "__before"))
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """1..n within each group by ``order`` (row_number semantics; nulls form a group)."""
+    rows = _in_ranges(df, [F.col(g).asc_nulls_first() for g in group_cols] + order)
+    sizes = rows.groupBy(*group_cols, "__part").agg(F.count("*").alias("__n"), F.min("__local").alias("__first"))
+    starts = sizes.select(*group_cols, "__part", (_rows_before(group_cols) - F.col("__first") + 1).alias("__start"))
+    # Joined on group and range, so that a large group meets in no task here either.
+    return (null_safe_join(rows, starts, [*group_cols, "__part"], "inner")
+            .withColumn(name, (F.col("__start") + F.col("__local")).cast("bigint")).drop("__part", "__local", "__start"))
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: list[float], group_cols: list[str] = ()) -> DataFrame:

@@ -3,8 +3,7 @@
 Scores are standardised within each departure date, numbered 1..n per date
 from the highest score down, and banded by quantile cuts. Per-date statistics
 come from a grouped aggregate joined back on the date (a few rows per date),
-so no date's rows need to meet in one task; ranks use ``rank_within``, which
-falls back to a distributed sort when one date is very large.
+so no date's rows need to meet in one task, and neither do they when they are ranked.
 """
 
 from __future__ import annotations
@@ -80,10 +79,10 @@ def _tie_columns(df: DataFrame) -> DataFrame:
 
 
 def with_daily_rank(df: DataFrame, score: str = "score_raw", day: str = "dep_date",
-                    name: str = "daily_rank", largest: int | None = None) -> DataFrame:
-    """Rank 1..n within each date by ``rank_order`` (``largest``: known rows of the biggest date)."""
+                    name: str = "daily_rank") -> DataFrame:
+    """Rank 1..n within each date by ``rank_order``."""
     df = _tie_columns(df)
-    return rank_within(df, [day], rank_order(score, df.columns), name, largest=largest)
+    return rank_within(df, [day], rank_order(score, df.columns), name)
 
 
 def _band(score: Column, q_lo: Column, q_hi: Column, difficult: str) -> Column:

@@ -1,5 +1,7 @@
 """Type vote, CSV scan, padding, alias and gap reports."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,35 @@ def test_csv_scan_round_trip(spark, small_dir, tmp_path):
     assert given.exceptAll(voted.select(*cols)).count() == 0
 
 
+def test_profiled_scan_reads_only_new_files(spark, tmp_path):
+    # Made-up exports. Column names are also those by which a profile knows its files.
+    folder, profiles = tmp_path / "export", str(tmp_path / "profiles")
+    folder.mkdir()
+
+    def write(name, *lines):
+        (folder / name).write_text("\n".join(["name,Size,day", *lines]) + "\n")
+
+    def types():
+        full = csv_scan(spark, str(folder))
+        got = csv_scan(spark, str(folder), profiles=profiles)
+        assert got.dtypes == full.dtypes and sorted(map(str, got.collect())) == sorted(map(str, full.collect()))
+        return [t for _, t in got.dtypes]
+
+    write("a.csv", "1,1,2026-03-05", "2,2,2026-03-06")
+    write("none.csv")
+    assert types() == ["bigint", "bigint", "date"]
+    write("b.csv", "x,2.5,2026-03-06T06:30:00Z")
+    assert types() == ["string", "double", "timestamp_ntz"]
+
+    # An old file of other content, but the same name, size and time, is not read again.
+    old = (folder / "a.csv").stat()
+    write("a.csv", "x,y,zzzzzzzzzz", "x,y,zzzzzzzzzz")
+    os.utime(folder / "a.csv", ns=(old.st_atime_ns, old.st_mtime_ns))
+    (folder / ".a.csv.crc").unlink(missing_ok=True)
+    (folder / "b.csv").unlink()
+    assert [t for _, t in csv_scan(spark, str(folder), profiles=profiles).dtypes] == ["bigint", "bigint", "date"]
+
+
 def test_reports(spark, small_dir):
     gaps = {(r["table_name"], r["missing_column"]) for r in jobs.schema_gap_report(spark, small_dir).collect()}
     assert ("pnr_bookings", "child_flag") in gaps and ("bag_tags", "transfer_bag_count") in gaps

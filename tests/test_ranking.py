@@ -69,15 +69,25 @@ def test_quantiles_are_checked(spark):
     assert R.check_quantiles(0.7, 0.2) == (0.2, 0.7)
 
 
-def test_distributed_rank_equals_window_rank(spark):
+def test_ranks_over_many_ranges_equal_window_ranks(spark):
+    from pyspark.sql import Window
+
     from flightops.operators.order_stats import rank_within
 
-    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 1000).alias("v"),
-                                     F.col("id"))
+    # One group holds nearly all rows, and one has no key.
+    group = F.when(F.col("id") % 50 == 0, F.lit(None)).when(F.col("id") % 50 == 1, 1).otherwise(2)
+    df = spark.range(0, 3000, 1, 8).select(group.alias("g"), ((F.col("id") * 7919) % 1000).alias("v"), "id")
     order = [F.col("v").desc(), F.col("id").asc()]
-    w = rank_within(df, ["g"], order, "r")
-    d = rank_within(df, ["g"], order, "r", limit=10)
-    assert w.exceptAll(d).count() == 0 and d.exceptAll(w).count() == 0
+    want = sorted(df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect(), key=lambda r: r["id"])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert sorted(rank_within(df, ["g"], order, "r").collect(), key=lambda r: r["id"]) == want
+        tied = rank_within(df, ["g"], [(F.col("v") * 0).asc()], "r").filter("g = 2").select("r").collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert sorted(r["r"] for r in tied) == list(range(1, len(tied) + 1))
+    assert rank_within(df.limit(0), ["g"], order, "r").count() == 0
 
 
 def test_exact_quantiles_match_numpy(spark):

@@ -83,7 +83,7 @@ def test_lowess_follows_brute_force(spark):
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "load_factor double, dep_delay_min double")
     got = load_delay_smooth(df).toPandas()
     assert len(got) == 100
-    assert got["dep_delay_fit"].to_numpy() == pytest.approx(np.interp(got["load_factor"], x, lowess(x, y)), abs=0.1)
+    assert got["dep_delay_fit"].to_numpy() == pytest.approx(np.interp(got["load_factor"], x, lowess(x, y)), abs=0.02)
     assert load_delay_smooth(df.limit(10)).count() == 0
 
 
