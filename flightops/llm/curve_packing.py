@@ -25,6 +25,8 @@ from flightops.llm.words import texts, utf8, word_hashes
 
 #: Dimensions of the points, bits of each coordinate, and rows of the projection as a power of two.
 DIMS, BITS, ROWS = 4, 15, 16
+#: Bytes of text handled at a time. Hashing takes about thirty times as much memory.
+CHUNK = 1 << 19
 #: How texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Names that the vocabulary has besides its ranks.
@@ -74,7 +76,7 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 def curve_keys(column: pa.Array) -> np.ndarray:
     """The place of each text on the curve. Texts without words lie at its start."""
     out = np.zeros(len(column), np.int64)
-    for a, b in texts(column):
+    for a, b in texts(column, CHUNK):
         words, counts = word_hashes(*utf8(column.slice(a, b - a)))
         sums = np.zeros((len(words) + 1, DIMS))
         np.cumsum(_projection()[words >> np.uint64(64 - ROWS)], axis=0, out=sums[1:])
@@ -186,7 +188,7 @@ def packed(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: int = 0,
         encoding, out = tokenizer(vocabulary, special), []
         sequences = Sequences(size, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for a, b in texts(batch.column(1)):
+            for a, b in texts(batch.column(1), CHUNK):
                 part = batch.slice(a, b - a)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
                     ids = encoding.ids(text.as_py() or "")
