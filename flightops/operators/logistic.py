@@ -25,9 +25,17 @@ from pyspark.sql import functions as F
 ROWS_PER_FIT_TASK = 500_000
 
 
+def fit_tasks(rows: int) -> int:
+    """Tasks for a fit over this many rows."""
+    return max(1, -(-int(rows) // ROWS_PER_FIT_TASK))
+
+
 def right_sized(df: DataFrame, rows: int) -> DataFrame:
-    """Merge partitions (no shuffle) so each fit task gets about ``ROWS_PER_FIT_TASK`` rows."""
-    return df.coalesce(max(1, -(-int(rows) // ROWS_PER_FIT_TASK)))
+    """Merge partitions (no shuffle) so each fit task gets about ``ROWS_PER_FIT_TASK`` rows.
+
+    ``df`` should read stored rows: a join or sort before the merge would run in one task for all merged partitions.
+    """
+    return df.coalesce(fit_tasks(rows))
 
 
 class FitError(RuntimeError):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightops import schema as S
-from flightops.operators.logistic import FitError, fit_logistic, margin, right_sized
+from flightops.operators.logistic import FitError, fit_logistic, fit_tasks, margin, right_sized
 from flightops.operators.order_stats import rank_within
 from flightops.operators.quantiles import column_quantiles
 
@@ -269,7 +269,8 @@ def train_calibrated_model(features: DataFrame, seed: int = DEFAULT_SEED, c: flo
     folded, prep = prepared_training(features, seed, approx)
     fills, scales = prep.fills, prep.scales
     feats = list(S.MODEL_FEATURES)
-    table = right_sized(folded.select(*feats, "label", "fold"), prep.rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # Shuffled, not merged: the join that deals the folds stays in tasks of its own, each with the memory of one partition.
+    table = folded.select(*feats, "label", "fold").repartition(fit_tasks(prep.rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folds = list(range(N_FOLDS))
         counts = {(r["fold"], r["label"]): r["n"] for r in

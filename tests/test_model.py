@@ -108,6 +108,21 @@ def test_model_scores_and_round_trip(spark, small_dir, tmp_path):
     assert len(imp) == 9 and all(v >= 0 for _, v in imp) and imp == sorted(imp, key=lambda p: -p[1])
 
 
+def test_fit_tasks_do_not_join_the_folds_of_merged_partitions(spark, small_dir, monkeypatch):
+    plans = []
+
+    def fit(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().toString())
+        return fit_logistic(df, *args, **kwargs)
+
+    monkeypatch.setattr(M, "fit_logistic", fit)
+    M.train_calibrated_model(jobs.materialized_features(spark, small_dir))
+    assert len(plans) == 2
+    for plan in plans:
+        # Merging partitions after the join puts the join of all of them, and its memory, into one task.
+        assert "Join" in plan and "Coalesce " not in plan
+
+
 def test_load_without_model_fails(spark, tmp_path):
     with pytest.raises(Exception):
         M.load_model(spark, str(tmp_path / "nothing"))
