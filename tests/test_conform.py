@@ -108,3 +108,13 @@ def test_folder_of_csv_exports_gives_the_same_features(spark, small_dir, tmp_pat
     want = flight_day_features(load_inputs(spark, small_dir, tables=tables, required=tables))
     columns = [c for c in want.columns if c != "total_seats"]
     assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+
+
+def test_repeats_are_counted_after_rows_are_dealt_out(spark):
+    rows = [("AB", 1, "bag"), (None, 2, None)] * 300 + [("AB", i, "bag") for i in range(3, 100)]
+    remarks = spark.createDataFrame(rows, "company_id string, flight_number bigint, special_service_request string").repartition(5)
+    report = C.input_quality({"pnr_remarks": remarks})
+    found = report.first()
+    assert (found["rows"], found["repeated_rows"], found["null_designator_rows"]) == (697, 598, 300)
+    # Grouped where they are read, all rows of a file would be held in one task.
+    assert "REPARTITION_BY_COL" in report._jdf.queryExecution().executedPlan().toString()
