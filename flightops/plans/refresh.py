@@ -99,7 +99,8 @@ class Parts:
             return None
         rows = self.spark.read.parquet(*[f"{self.out_dir}/parts/{p}/{kind}" for p in sorted({f[4] for f in mine})])
         # A part may also hold files that have gone, or that came back and are in another part.
-        return rows.join(self.table(mine).select(F.struct("*").alias(FILE)), FILE, "left_semi")
+        # Broadcast, as the driver holds the list anyway: dealt by file, all rows of one file would meet in one task.
+        return rows.join(F.broadcast(self.table(mine).select(F.struct("*").alias(FILE))), FILE, "left_semi")
 
     def merge(self) -> None:
         """Write all parts together as one."""

@@ -96,3 +96,13 @@ def test_only_the_files_present_count(spark, odd_dir, tmp_path, monkeypatch):
 def test_flights_are_needed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh.refresh(spark, f"{tmp_path}/none", f"{tmp_path}/out")
+
+
+def test_rows_of_one_file_are_not_gathered_in_one_task(spark, odd_dir, tmp_path):
+    folder = f"{tmp_path}/extracts"
+    deliver(odd_dir, folder)
+    parts = refresh.Parts(spark, f"{tmp_path}/out", {})
+    parts.add(refresh.present_files(spark, folder))
+    for kind in refresh.KEPT:
+        plan = parts.read(kind)._jdf.queryExecution().executedPlan().toString()
+        assert "LeftSemi" in plan and "hashpartitioning" not in plan
